@@ -15,18 +15,21 @@ Shared rules of these jobs:
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import contains_keyword
+from stockroom.operators.materialize import dated_snapshot, freshness_gate, materialize_incremental, split_write
 from stockroom.operators.relational import (
     distinct_values,
     filter_in,
     join_outer_reduced,
     share_of_total,
 )
+from stockroom.session import work_dir
 from stockroom.sources.tables import read_table
 
 
@@ -225,3 +228,77 @@ SELECT s.store_country, CAST(COUNT(*) AS BIGINT) AS purchases,
 FROM purchases p JOIN stores s ON p.store_id = s.store_id
 GROUP BY s.store_country
 """
+
+
+# --- materialized marts --------------------------------------------------------------
+
+MART_DATABASE = "mart"
+SNAPSHOT_DATE = datetime.date(2024, 6, 30)
+
+
+def gmv_freshness_gate(spark: SparkSession, data_dir: str, calc_date: datetime.date = SNAPSHOT_DATE) -> DataFrame:
+    """Whether purchases already hold a receipt on or after the calculation date."""
+    return freshness_gate(read_table(spark, data_dir, "purchases"), "purchase_date", calc_date)
+
+
+GMV_FRESHNESS_GATE_SQL = """
+SELECT DATE '2024-06-30' AS calc_date,
+       EXISTS (SELECT 1 FROM purchases WHERE purchase_date >= TIMESTAMP '2024-06-30 00:00:00') AS ready
+"""
+
+
+def gmv_dated_snapshot(spark: SparkSession, data_dir: str, calc_date: datetime.date = SNAPSHOT_DATE,
+                       table: str | None = None, path: str | None = None) -> DataFrame:
+    """Store the store-category GMV mart as the ``calc_date`` partition of a dated table.
+
+    The freshness gate runs first; when purchases have nothing on or after
+    the date, nothing is written and the stored table keeps its content.
+    Rerunning for the same date replaces the partition with the same rows.
+    """
+    path = path or work_dir(spark, "gmv_by_store_category_dated")
+    table = table or "gmv_by_store_category_dated_" + path.rstrip("/").rsplit("-", 1)[-1]
+    ready = gmv_freshness_gate(spark, data_dir, calc_date).first()["ready"]
+    mart = gmv_by_store_category(spark, data_dir)
+    return dated_snapshot(mart, MART_DATABASE, table, path, calc_date, ready)
+
+
+GMV_DATED_SNAPSHOT_SQL = f"""
+SELECT store_id, category_id, sales_sum, DATE '2024-06-30' AS calc_date FROM ({GMV_BY_STORE_CATEGORY_SQL})
+"""
+
+
+def purchase_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The purchases split into arriving batches: receipts before 2024, then the rest."""
+    purchases = read_table(spark, data_dir, "purchases")
+    cut = F.lit(datetime.datetime(2024, 1, 1)).cast("timestamp_ntz")
+    return [purchases.filter(F.col("purchase_date") < cut),
+            purchases.filter((F.col("purchase_date") >= cut) | F.col("purchase_date").isNull())]
+
+
+def purchases_incremental_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Purchases history table: created by the first batch, later batches add unseen receipts.
+
+    The last batch is applied twice to show that a rerun adds nothing.
+    """
+    path = path or work_dir(spark, "purchases_history")
+    batches = purchase_batches(spark, data_dir)
+    for batch in [*batches, batches[-1]]:
+        materialize_incremental(batch, path, "purchase_id")
+    return spark.read.parquet(path)
+
+
+PURCHASES_INCREMENTAL_LOAD_SQL = "SELECT DISTINCT * FROM purchases"
+
+
+def split_large_lines(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
+    """Receipt lines written once into two folders: more than ``threshold`` units, and the rest."""
+    items = read_table(spark, data_dir, "purchase_items")
+    routes = {"large": F.col("product_count") > threshold, "small": F.col("product_count") <= threshold}
+    return split_write(items, work_dir(spark, "purchase_items_by_size"), routes)
+
+
+SPLIT_LARGE_LINES_SQL = """
+SELECT CASE WHEN product_count > 10 THEN 'large' ELSE 'small' END AS route,
+       product_id, purchase_id, product_count, product_price
+FROM purchase_items WHERE product_count IS NOT NULL
+"""
