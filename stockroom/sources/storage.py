@@ -2,17 +2,16 @@
 
 Parquet has no MERGE, and overwriting a path while reading it fails and can
 empty the folder. Tables that are rewritten as a whole (upsert targets,
-mirrors) are therefore kept as *versions*: each write goes to a new
-sub-folder ``v=<n>``, and readers take the newest complete one (the one with
-a ``_SUCCESS`` marker). Insert-only tables (vault hubs, links, satellites)
-are appended to in place.
+mirrors, complete streaming results) are therefore kept as *versions*: each
+write goes to a new folder ``data/v=<n>`` and is then recorded in a small
+commit log ``commits/``; readers take the newest committed version.
+Insert-only tables (vault hubs, links, satellites) are appended to in place.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -34,36 +33,38 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def _complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write finished (a ``_SUCCESS`` marker exists)."""
-    try:
-        listing = spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS") \
-            .option("recursiveFileLookup", "true").load(root).select("path")
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return []
-        raise
-    found = listing.select(F.regexp_extract("path", r"/v=(\d+)/_SUCCESS$", 1).alias("v")) \
-        .filter(F.col("v") != "").distinct().collect()
-    return sorted(int(r["v"]) for r in found)
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions of the table at ``root`` whose write finished, from its commit log."""
+    commits = read_if_exists(spark, f"{root.rstrip('/')}/commits")
+    if commits is None:
+        return []
+    return sorted(int(r[0]) for r in commits.select("version").distinct().collect())
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = _complete_versions(spark, root)
+    versions = committed_versions(spark, root)
     return versions[-1] if versions else None
 
 
 def read_latest(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
-    """The newest complete version of a versioned table, or None."""
+    """The newest committed version of a versioned table, or None."""
     v = latest_version(spark, root)
     if v is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{root.rstrip('/')}/v={v}")
+    return reader.parquet(f"{root.rstrip('/')}/data/v={v}")
 
 
 def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as version ``version``. A complete version is never rewritten."""
-    path = f"{root.rstrip('/')}/v={version}"
+    """Write ``df`` as version ``version``, then record the version in the commit log.
+
+    A reader only sees versions in the commit log, so a write that failed
+    half-way is never read; writing the same version again replaces it.
+    """
+    base = root.rstrip("/")
+    path = f"{base}/data/v={version}"
     df.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    spark.createDataFrame([(version,)], "version bigint").write.mode("overwrite") \
+        .parquet(f"{base}/commits/v={version}")
     return path
