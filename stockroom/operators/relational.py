@@ -185,8 +185,9 @@ def correlation(df: DataFrame, x: str, y: str) -> DataFrame:
     )
     denom = F.col("sx") * F.col("sy")
     r = F.when((F.col("n_pairs") >= 2) & (denom > 0), F.try_divide(F.col("cov"), denom))
-    return agg.select(F.col("n_pairs").cast("bigint").alias("n_pairs"),
-                      F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("pearson_r"))
+    # Rounding can push |r| a hair above 1; clamp, keeping NULL as NULL.
+    clamped = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    return agg.select(F.col("n_pairs").cast("bigint").alias("n_pairs"), clamped.alias("pearson_r"))
 
 
 # --- windows ------------------------------------------------------------------
