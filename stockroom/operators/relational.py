@@ -28,6 +28,19 @@ def _cols(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A scan yields one task per file split; a small table stored as one row
+    group is one task, so CPU-heavy per-row work (tokenizing, hashing,
+    parsing) before the first shuffle would run on a single core. Only then
+    are rows redistributed round-robin; a scan that already has enough splits
+    is left as it is, so large inputs pay no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 # --- projections and filters -------------------------------------------------
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str] | Sequence[tuple[str, str]]) -> DataFrame:

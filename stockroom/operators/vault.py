@@ -80,6 +80,48 @@ def load_link(sources: Sequence[DataFrame], pk: str, foreign_keys: Sequence[str]
     return picked.select(pk, *foreign_keys, LOAD_DATE, RECORD_SOURCE)
 
 
+def first_seen(sources: Sequence[tuple[str, DataFrame]], parts: Sequence[str]) -> DataFrame:
+    """Earliest load date and source of each distinct tuple of business-key parts.
+
+    Each source holds the part columns and ``load_date``; sources are ranked
+    by their position in the list. The order (load date, then position) is
+    packed into one long, so the reduction is a hash aggregate of ``min``
+    that is combined map-side: a key seen on millions of rows costs one row
+    per task before the shuffle. Hash keys are computed afterwards, on the
+    reduced rows only.
+    """
+    if len(sources) > 8:
+        raise ValueError("at most 8 sources")
+    coded = [df.select(*parts, (F.unix_date(F.col(LOAD_DATE)).cast("long") * 8 + i).alias("__o"))
+             .filter(F.col("__o").isNotNull()) for i, (_, df) in enumerate(sources)]
+    first = _union(coded).groupBy(*parts).agg(F.min("__o").alias("__o"))
+    names = F.array(*[F.lit(name) for name, _ in sources])
+    rank = F.pmod(F.col("__o"), F.lit(8))
+    return first.select(*parts,
+                        F.date_from_unix_date(F.floor(F.col("__o") / 8).cast("int")).alias(LOAD_DATE),
+                        rank.cast("int").alias(SOURCE_RANK),
+                        F.element_at(names, (rank + 1).cast("int")).alias(RECORD_SOURCE))
+
+
+def load_keyed(sources: Sequence[tuple[str, DataFrame]], parts: Sequence[str], pk: str,
+               outputs: Mapping[str, Column], required: Sequence[str],
+               existing: DataFrame | None = None) -> DataFrame:
+    """New hub or link rows computed from business-key parts.
+
+    ``outputs`` derives the stored columns (the hash key ``pk``, business keys
+    or parent hash keys) from the parts; rows where a ``required`` output is
+    NULL are skipped. One row per ``pk`` is kept (earliest load date, then
+    source, then smallest values) and keys already stored are removed.
+    """
+    first = first_seen(sources, parts)
+    rows = first.select(*[expr.alias(name) for name, expr in outputs.items()],
+                        LOAD_DATE, RECORD_SOURCE, SOURCE_RANK).filter(_not_null(list(required)))
+    picked = _first_per_key(rows, pk, [LOAD_DATE, SOURCE_RANK])
+    if existing is not None:
+        picked = picked.join(existing.select(pk), pk, "left_anti")
+    return picked.select(*outputs, LOAD_DATE, RECORD_SOURCE)
+
+
 def load_satellite(batch: DataFrame, pk: str, hashdiff: str, payload: Sequence[str],
                    effective_from: str = "effective_from",
                    existing: DataFrame | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.text import WHITESPACE_CLASS, tokens
 from stockroom.operators.relational import key_cardinality as key_cardinality_of
+from stockroom.operators.relational import spread
 from stockroom.sources.tables import read_table
 
 # Candidate distribution keys judged by key_cardinality: (table, column).
@@ -77,7 +78,7 @@ def word_count_frame(df: DataFrame, col: str) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over every document's full text."""
-    return word_count_frame(read_table(spark, data_dir, "documents").select("text"), "text")
+    return word_count_frame(spread(read_table(spark, data_dir, "documents").select("text")), "text")
 
 
 WORD_COUNT_SQL = f"""

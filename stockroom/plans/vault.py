@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.hashing import hash_key, hashdiff
 from stockroom.operators import vault as v
+from stockroom.operators.relational import spread
 from stockroom.session import work_dir
 from stockroom.sources.storage import append_rows, read_if_exists
 from stockroom.sources.tables import read_table
@@ -49,7 +50,7 @@ TRANSACTION_NUMBER_DIGITS = 24
 # --- raw batches -----------------------------------------------------------------------
 
 def _orders(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    orders = read_table(spark, data_dir, "orders")
+    orders = spread(read_table(spark, data_dir, "orders"))
     if start is not None:
         orders = orders.filter(F.col("o_orderdate") >= F.lit(start).cast("timestamp_ntz"))
     if end is not None:
@@ -62,7 +63,7 @@ def _orders(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFra
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "lineitem").select(
+    return spread(read_table(spark, data_dir, "lineitem")).select(
         "l_orderkey", "l_partkey", "l_suppkey", "l_linenumber",
         *[F.col(c).cast(MONEY).alias(c) for c in ("l_quantity", "l_extendedprice", "l_discount", "l_tax")],
         "l_returnflag", "l_linestatus", F.to_date("l_shipdate").alias("l_shipdate"))
@@ -75,39 +76,46 @@ def _nation_region(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def raw_orders_batch(spark: SparkSession, data_dir: str, start=None, end=None,
-                     with_lines: bool = True) -> DataFrame:
+                     with_lines: bool = True, with_customer: bool = True, lines_join: str = "left") -> DataFrame:
     """Orders of the batch with customer, nation, region and (optionally) their lines.
 
     Orders without lines keep one row with NULL line columns. The customer
     side is joined at order level first, so the larger line-level result is
-    shuffled once, on the order key.
+    shuffled once, on the order key. Loaders that use no customer column
+    pass ``with_customer=False``: the customer key is unique, so the left
+    join never changes the rows and can be left out.
     """
-    nation, region = _nation_region(spark, data_dir)
-    customer = read_table(spark, data_dir, "customer").select(
-        "c_custkey", "c_name", "c_nationkey", F.col("c_acctbal").cast(MONEY).alias("c_acctbal"), "c_mktsegment")
-    out = (_orders(spark, data_dir, start, end)
-           .join(customer, F.col("o_custkey") == F.col("c_custkey"), "left")
-           .join(nation, F.col("c_nationkey") == F.col("n_nationkey"), "left")
-           .join(region, F.col("n_regionkey") == F.col("r_regionkey"), "left"))
+    out = _orders(spark, data_dir, start, end)
+    if with_customer:
+        nation, region = _nation_region(spark, data_dir)
+        customer = read_table(spark, data_dir, "customer").select(
+            "c_custkey", "c_name", "c_nationkey", F.col("c_acctbal").cast(MONEY).alias("c_acctbal"), "c_mktsegment")
+        out = (out.join(customer, F.col("o_custkey") == F.col("c_custkey"), "left")
+               .join(nation, F.col("c_nationkey") == F.col("n_nationkey"), "left")
+               .join(region, F.col("n_regionkey") == F.col("r_regionkey"), "left"))
     if with_lines:
-        out = out.join(_lines(spark, data_dir), F.col("l_orderkey") == F.col("o_orderkey"), "left")
+        out = out.join(_lines(spark, data_dir), F.col("l_orderkey") == F.col("o_orderkey"), lines_join)
     return out
 
 
-def raw_inventory_batch(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+def raw_inventory_batch(spark: SparkSession, data_dir: str, start=None, end=None,
+                        with_dimensions: bool = True) -> DataFrame:
     """Distinct (part, supplier, order date) of the batch's lines with part, supplier, nation, region.
 
     Reduced by a partially aggregated group-by before the dimension joins, so
-    a popular part-supplier pair is one row per day.
+    a popular part-supplier pair is one row per day. Part and supplier keys
+    are unique, so loaders that need only the pair leave the dimensions out.
     """
-    nation, region = _nation_region(spark, data_dir)
     orders = _orders(spark, data_dir, start, end).select("o_orderkey", v.LOAD_DATE)
-    lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey", "l_suppkey",
-                                                           "l_quantity", "l_extendedprice")
+    lines = spread(read_table(spark, data_dir, "lineitem")).select(
+        "l_orderkey", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice")
     pairs = (lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "inner")
              .groupBy("l_partkey", "l_suppkey", v.LOAD_DATE)
              .agg(F.sum("l_quantity").cast(MONEY).alias("availqty"),
                   F.min("l_extendedprice").cast(MONEY).alias("supplycost")))
+    if not with_dimensions:
+        return pairs
+    nation, region = _nation_region(spark, data_dir)
     part = read_table(spark, data_dir, "part").select(
         "p_partkey", "p_name", "p_brand", "p_type", "p_size", F.col("p_retailprice").cast(MONEY).alias("p_retailprice"))
     supplier = read_table(spark, data_dir, "supplier").select(
@@ -162,49 +170,52 @@ INVENTORY_HASHDIFFS = {
 }
 
 
-def stage_orders_batch(raw: DataFrame, with_lines: bool = True) -> DataFrame:
-    """Hash keys and hashdiffs of the order stage."""
-    keys = {
-        "customer_pk": hash_key("o_custkey"),
-        "order_pk": hash_key("o_orderkey"),
-        "nation_pk": hash_key("c_nationkey"),
-        "region_pk": hash_key("n_regionkey"),
-        "link_customer_nation_pk": hash_key("o_custkey", "c_nationkey"),
-        "link_customer_order_pk": hash_key("o_custkey", "o_orderkey"),
-        "link_nation_region_pk": hash_key("c_nationkey", "n_regionkey"),
-    }
-    diffs = dict(ORDER_HASHDIFFS)
-    if with_lines:
-        keys.update({
-            "lineitem_pk": hash_key("l_orderkey", "l_linenumber"),
-            "line_order_pk": hash_key("l_orderkey"),
-            "part_pk": hash_key("l_partkey"),
-            "supplier_pk": hash_key("l_suppkey"),
-            "link_order_lineitem_pk": hash_key("l_orderkey", "l_orderkey", "l_linenumber"),
-            "link_inventory_allocation_pk": hash_key("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey"),
-        })
-        diffs.update(LINE_HASHDIFFS)
+ORDER_KEYS = {
+    "customer_pk": ["o_custkey"],
+    "order_pk": ["o_orderkey"],
+    "nation_pk": ["c_nationkey"],
+    "region_pk": ["n_regionkey"],
+    "link_customer_nation_pk": ["o_custkey", "c_nationkey"],
+    "link_customer_order_pk": ["o_custkey", "o_orderkey"],
+    "link_nation_region_pk": ["c_nationkey", "n_regionkey"],
+    "lineitem_pk": ["l_orderkey", "l_linenumber"],
+    "line_order_pk": ["l_orderkey"],
+    "part_pk": ["l_partkey"],
+    "supplier_pk": ["l_suppkey"],
+    "link_order_lineitem_pk": ["l_orderkey", "l_orderkey", "l_linenumber"],
+    "link_inventory_allocation_pk": ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey"],
+}
+INVENTORY_KEYS = {
+    "part_pk": ["l_partkey"],
+    "supplier_pk": ["l_suppkey"],
+    "nation_pk": ["s_nationkey"],
+    "region_pk": ["n_regionkey"],
+    "link_inventory_pk": ["l_partkey", "l_suppkey"],
+    "link_supplier_nation_pk": ["l_suppkey", "s_nationkey"],
+    "link_nation_region_pk": ["s_nationkey", "n_regionkey"],
+}
+
+
+def _hashes(raw: DataFrame, keys: dict, diffs: dict) -> dict:
+    """Hash keys and hashdiffs whose source columns the raw batch has."""
+    have = set(raw.columns)
+    out = {name: hash_key(*cols) for name, cols in keys.items() if set(cols) <= have}
+    out.update({name: hashdiff(*cols) for name, cols in diffs.items() if set(cols) <= have})
+    return out
+
+
+def stage_orders_batch(raw: DataFrame) -> DataFrame:
+    """Hash keys and hashdiffs of the order stage (those its columns allow)."""
     derived = {v.RECORD_SOURCE: F.lit(ORDERS_SOURCE), v.SOURCE_RANK: F.lit(0),
                "effective_from": F.col("o_orderdate")}
-    keys.update({name: hashdiff(*cols) for name, cols in diffs.items()})
-    return v.stage(raw, derived, keys)
+    return v.stage(raw, derived, _hashes(raw, ORDER_KEYS, {**ORDER_HASHDIFFS, **LINE_HASHDIFFS}))
 
 
 def stage_inventory_batch(raw: DataFrame) -> DataFrame:
-    """Hash keys and hashdiffs of the inventory stage."""
-    keys = {
-        "part_pk": hash_key("l_partkey"),
-        "supplier_pk": hash_key("l_suppkey"),
-        "nation_pk": hash_key("s_nationkey"),
-        "region_pk": hash_key("n_regionkey"),
-        "link_inventory_pk": hash_key("l_partkey", "l_suppkey"),
-        "link_supplier_nation_pk": hash_key("l_suppkey", "s_nationkey"),
-        "link_nation_region_pk": hash_key("s_nationkey", "n_regionkey"),
-    }
-    keys.update({name: hashdiff(*cols) for name, cols in INVENTORY_HASHDIFFS.items()})
+    """Hash keys and hashdiffs of the inventory stage (those its columns allow)."""
     derived = {v.RECORD_SOURCE: F.lit(INVENTORY_SOURCE), v.SOURCE_RANK: F.lit(1),
                "effective_from": F.col(v.LOAD_DATE)}
-    return v.stage(raw, derived, keys)
+    return v.stage(raw, derived, _hashes(raw, INVENTORY_KEYS, INVENTORY_HASHDIFFS))
 
 
 def stage_transactions_batch(raw: DataFrame) -> DataFrame:
@@ -218,7 +229,9 @@ def stage_transactions_batch(raw: DataFrame) -> DataFrame:
 
 
 # --- entity declarations ---------------------------------------------------------------
-# Stage kinds: "O" order level, "L" order lines, "I" inventory, "T" transactions.
+# Stage kinds: "O" orders with customer, nation and region; "OK" orders alone; "L" order
+# lines with their order; "I" inventory with part, supplier, nation and region; "IK" the
+# inventory pairs alone; "T" transactions.
 
 @dataclass(frozen=True)
 class HubSpec:
@@ -244,18 +257,18 @@ class SatSpec:
 
 HUBS = {
     "hub_customer": HubSpec("customer_pk", [("customerkey", "bigint")],
-                            [("O", {"customer_pk": "customer_pk", "customerkey": "o_custkey"})]),
+                            [("OK", {"customer_pk": "customer_pk", "customerkey": "o_custkey"})]),
     "hub_order": HubSpec("order_pk", [("orderkey", "bigint")],
-                         [("O", {"order_pk": "order_pk", "orderkey": "o_orderkey"})]),
+                         [("OK", {"order_pk": "order_pk", "orderkey": "o_orderkey"})]),
     "hub_lineitem": HubSpec("lineitem_pk", [("orderkey", "bigint"), ("linenumber", "int")],
                             [("L", {"lineitem_pk": "lineitem_pk", "orderkey": "l_orderkey",
                                     "linenumber": "l_linenumber"})]),
     "hub_part": HubSpec("part_pk", [("partkey", "bigint")],
                         [("L", {"part_pk": "part_pk", "partkey": "l_partkey"}),
-                         ("I", {"part_pk": "part_pk", "partkey": "l_partkey"})]),
+                         ("IK", {"part_pk": "part_pk", "partkey": "l_partkey"})]),
     "hub_supplier": HubSpec("supplier_pk", [("supplierkey", "bigint")],
                             [("L", {"supplier_pk": "supplier_pk", "supplierkey": "l_suppkey"}),
-                             ("I", {"supplier_pk": "supplier_pk", "supplierkey": "l_suppkey"})]),
+                             ("IK", {"supplier_pk": "supplier_pk", "supplierkey": "l_suppkey"})]),
     "hub_nation": HubSpec("nation_pk", [("nation_key", "int")],
                           [("O", {"nation_pk": "nation_pk", "nation_key": "c_nationkey"}),
                            ("I", {"nation_pk": "nation_pk", "nation_key": "s_nationkey"})]),
@@ -269,13 +282,13 @@ LINKS = {
         ("O", {"link_customer_nation_pk": "link_customer_nation_pk", "customer_pk": "customer_pk",
                "nation_pk": "nation_pk"})]),
     "link_customer_order": LinkSpec("link_customer_order_pk", ["customer_pk", "order_pk"], [
-        ("O", {"link_customer_order_pk": "link_customer_order_pk", "customer_pk": "customer_pk",
+        ("OK", {"link_customer_order_pk": "link_customer_order_pk", "customer_pk": "customer_pk",
                "order_pk": "order_pk"})]),
     "link_order_lineitem": LinkSpec("link_order_lineitem_pk", ["order_pk", "lineitem_pk"], [
         ("L", {"link_order_lineitem_pk": "link_order_lineitem_pk", "order_pk": "line_order_pk",
                "lineitem_pk": "lineitem_pk"})]),
     "link_inventory": LinkSpec("link_inventory_pk", ["part_pk", "supplier_pk"], [
-        ("I", {"link_inventory_pk": "link_inventory_pk", "part_pk": "part_pk", "supplier_pk": "supplier_pk"})]),
+        ("IK", {"link_inventory_pk": "link_inventory_pk", "part_pk": "part_pk", "supplier_pk": "supplier_pk"})]),
     "link_inventory_allocation": LinkSpec(
         "link_inventory_allocation_pk", ["part_pk", "supplier_pk", "lineitem_pk"], [
             ("L", {"link_inventory_allocation_pk": "link_inventory_allocation_pk", "part_pk": "part_pk",
@@ -295,14 +308,14 @@ SATELLITES = {
                             [("c_name", "string"), ("c_acctbal", MONEY), ("c_mktsegment", "string")]),
     "sat_customer_nation": SatSpec("O", "customer_pk", "customer_nation_hashdiff", [("n_name", "string")]),
     "sat_customer_region": SatSpec("O", "customer_pk", "customer_region_hashdiff", [("r_name", "string")]),
-    "sat_order": SatSpec("O", "order_pk", "order_hashdiff",
+    "sat_order": SatSpec("OK", "order_pk", "order_hashdiff",
                          [("o_orderstatus", "string"), ("o_totalprice", MONEY), ("o_orderdate", "date"),
                           ("o_orderpriority", "string")]),
     "sat_lineitem": SatSpec("L", "lineitem_pk", "lineitem_hashdiff",
                             [("l_shipdate", "date"), ("l_discount", MONEY), ("l_extendedprice", MONEY),
                              ("l_quantity", MONEY), ("l_tax", MONEY), ("l_returnflag", "string"),
                              ("l_linestatus", "string")]),
-    "sat_inventory": SatSpec("I", "link_inventory_pk", "inventory_hashdiff",
+    "sat_inventory": SatSpec("IK", "link_inventory_pk", "inventory_hashdiff",
                              [("availqty", MONEY), ("supplycost", MONEY)]),
     "sat_part": SatSpec("I", "part_pk", "part_hashdiff",
                         [("p_name", "string"), ("p_brand", "string"), ("p_type", "string"), ("p_size", "int"),
@@ -344,11 +357,15 @@ class Stages:
     def _build(self, kind: str) -> DataFrame:
         s, d, a, b = self.spark, self.data_dir, self.start, self.end
         if kind == "O":
-            return stage_orders_batch(raw_orders_batch(s, d, a, b, with_lines=False), with_lines=False)
+            return stage_orders_batch(raw_orders_batch(s, d, a, b, with_lines=False))
+        if kind == "OK":
+            return stage_orders_batch(raw_orders_batch(s, d, a, b, with_lines=False, with_customer=False))
         if kind == "L":
-            return stage_orders_batch(raw_orders_batch(s, d, a, b, with_lines=True), with_lines=True)
+            return stage_orders_batch(raw_orders_batch(s, d, a, b, with_customer=False, lines_join="inner"))
         if kind == "I":
             return stage_inventory_batch(raw_inventory_batch(s, d, a, b))
+        if kind == "IK":
+            return stage_inventory_batch(raw_inventory_batch(s, d, a, b, with_dimensions=False))
         return stage_transactions_batch(raw_transactions_batch(s, d, a, b))
 
     def get(self, kind: str) -> DataFrame:
@@ -362,23 +379,47 @@ class Stages:
         return self._cache[kind]
 
 
-def _typed_select(df: DataFrame, mapping: dict, types: dict) -> DataFrame:
-    cols = [F.col(src).cast(types[out]).alias(out) if out in types else F.col(src).alias(out)
-            for out, src in mapping.items()]
-    return df.select(*cols, v.LOAD_DATE, v.RECORD_SOURCE, v.SOURCE_RANK)
+def _keys_of(kind: str) -> dict:
+    return INVENTORY_KEYS if kind in ("I", "IK") else ORDER_KEYS
+
+
+def _part_sources(stages: Stages, pk: str, sources) -> tuple[list, list[str]]:
+    """Per source, the raw parts of the hash key ``pk`` (as ``__p0``, ``__p1``, ...) and the load date."""
+    out, raw = [], None
+    for kind, mapping in sources:
+        raw = _keys_of(kind)[mapping[pk]]
+        df = stages.get(kind).select(*[F.col(c).alias(f"__p{j}") for j, c in enumerate(raw)], v.LOAD_DATE)
+        out.append((ORDERS_SOURCE if kind in ("O", "OK", "L") else INVENTORY_SOURCE, df))
+    return out, [f"__p{j}" for j in range(len(raw))]
+
+
+def _parts_of(kind: str, mapping: dict, pk: str, stage_col: str) -> list[str]:
+    """Positions (as ``__p<j>`` names) of a stage column's raw parts inside the hash key's parts."""
+    keys = _keys_of(kind)
+    pk_raw = keys[mapping[pk]]
+    raw = keys[stage_col] if stage_col in keys else [stage_col]
+    return [f"__p{pk_raw.index(c)}" for c in raw]
 
 
 def new_rows(name: str, stages: Stages, existing: DataFrame | None) -> DataFrame:
     """Rows the batch adds to vault table ``name``."""
     if name in HUBS:
         spec = HUBS[name]
-        types = dict(spec.keys)
-        sources = [_typed_select(stages.get(kind), m, types) for kind, m in spec.sources]
-        return v.load_hub(sources, spec.pk, [k for k, _ in spec.keys], existing)
+        sources, parts = _part_sources(stages, spec.pk, spec.sources)
+        kind, mapping = spec.sources[0]
+        outputs = {spec.pk: hash_key(*parts)}
+        for out, dtype in spec.keys:
+            (pos,) = _parts_of(kind, mapping, spec.pk, mapping[out])
+            outputs[out] = F.col(pos).cast(dtype)
+        return v.load_keyed(sources, parts, spec.pk, outputs, [spec.pk], existing)
     if name in LINKS:
         spec = LINKS[name]
-        sources = [_typed_select(stages.get(kind), m, {}) for kind, m in spec.sources]
-        return v.load_link(sources, spec.pk, spec.foreign_keys, existing)
+        sources, parts = _part_sources(stages, spec.pk, spec.sources)
+        kind, mapping = spec.sources[0]
+        outputs = {spec.pk: hash_key(*parts)}
+        for fk in spec.foreign_keys:
+            outputs[fk] = hash_key(*_parts_of(kind, mapping, spec.pk, mapping[fk]))
+        return v.load_keyed(sources, parts, spec.pk, outputs, [spec.pk, *spec.foreign_keys], existing)
     if name in SATELLITES:
         spec = SATELLITES[name]
         batch = stages.get(spec.kind).select(

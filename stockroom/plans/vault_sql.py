@@ -92,10 +92,13 @@ _STAGE_KEYS = {
     },
 }
 _STAGE_DIFFS = {"O": ORDER_HASHDIFFS, "L": {**ORDER_HASHDIFFS, **LINE_HASHDIFFS}, "I": INVENTORY_HASHDIFFS}
-_STAGE_TABLE = {"O": "o", "L": "l", "I": "i"}
+# The loaders' narrower stages read the same rows as the full ones.
+_KIND = {"O": "O", "OK": "O", "L": "L", "I": "I", "IK": "I"}
+_STAGE_TABLE = {"O": "o", "OK": "o", "L": "l", "I": "i", "IK": "i"}
 
 
 def _stage_col(kind: str, col: str) -> str:
+    kind = _KIND[kind]
     if col in _STAGE_KEYS[kind]:
         return hash_key_sql(*_STAGE_KEYS[kind][col])
     if col in _STAGE_DIFFS[kind]:

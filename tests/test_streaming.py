@@ -40,7 +40,7 @@ def test_landing_survives_restart_and_quarantines(spark, scratch):
     publish_file_topic(spark.createDataFrame(second, RECORD_SCHEMA), topic, records_per_file=3)
     landed = streams.taxi_trips_landing(spark, topic, root)
     assert sorted(r["offset"] for r in landed.collect()) == [0, 1, 2, 3, 4, 7, 8, 9, 10, 11]
-    assert spark.read.json(f"{root}/quarantine").count() == 2
+    assert streams.quarantined_messages(spark, root).count() == 2
     batch = dec.valid(dec.decode_taxi(spark.createDataFrame(first + second, RECORD_SCHEMA)))
     assert sorted(map(tuple, landed.collect())) == sorted(map(tuple, batch.select(landed.columns).collect()))
 
