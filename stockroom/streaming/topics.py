@@ -52,6 +52,20 @@ def publish_file_topic(records: DataFrame, path: str, records_per_file: int = RE
     ordered.write.mode(mode).option("maxRecordsPerFile", records_per_file).parquet(path)
 
 
+def publish_file_topics(records: DataFrame, root: str, topics: list[str],
+                        records_per_file: int = RECORDS_PER_FILE) -> dict[str, str]:
+    """Publish each named topic of ``records`` into its own file topic ``<root>/<topic>``.
+
+    Like a broker's per-topic logs, a consumer of one topic then reads only
+    that topic's files. Returns the folder of each topic.
+    """
+    paths = {}
+    for topic in topics:
+        paths[topic] = f"{root.rstrip('/')}/{topic}"
+        publish_file_topic(records.filter(F.col("topic") == F.lit(topic)), paths[topic], records_per_file)
+    return paths
+
+
 def file_topic_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream a file topic from its earliest file, ``files_per_trigger`` files per micro-batch."""
     return (spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
