@@ -22,7 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import contains_keyword
-from stockroom.operators.materialize import dated_snapshot, freshness_gate, materialize_incremental, split_write
+from stockroom.operators.materialize import (
+    dated_snapshot,
+    freshness_gate,
+    materialize_incremental,
+    materialize_table,
+    split_write,
+)
 from stockroom.operators.relational import (
     distinct_values,
     filter_in,
@@ -302,3 +308,20 @@ SELECT CASE WHEN product_count > 10 THEN 'large' ELSE 'small' END AS route,
        product_id, purchase_id, product_count, product_price
 FROM purchase_items WHERE product_count IS NOT NULL
 """
+
+
+def gmv_mart_table(spark: SparkSession, data_dir: str, schema: str | None = " mart ",
+                   table: str | None = None) -> DataFrame:
+    """Full rebuild of the store-category GMV mart as a named catalog table.
+
+    A custom schema name, trimmed, replaces the default database; the
+    database is created when missing and the table is overwritten on every
+    run, so a rerun gives the same table.
+    """
+    path = work_dir(spark, "gmv_by_store_category_table")
+    table = table or "gmv_by_store_category_" + path.rstrip("/").rsplit("-", 1)[-1]
+    return materialize_table(gmv_by_store_category(spark, data_dir), table, database=schema,
+                             default_database="default", path=path)
+
+
+GMV_MART_TABLE_SQL = GMV_BY_STORE_CATEGORY_SQL

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -434,15 +435,33 @@ def new_rows(name: str, stages: Stages, existing: DataFrame | None) -> DataFrame
 
 
 def load_batch(spark: SparkSession, data_dir: str, root: str, names: Sequence[str],
-               start=None, end=None, persist_stages: bool = False, batch_id: str = "all") -> None:
-    """Load one batch of order dates ``[start, end)`` into the vault tables under ``root``."""
+               start=None, end=None, persist_stages: bool = False, batch_id: str = "all",
+               parallel_tables: int = 4) -> None:
+    """Load one batch of order dates ``[start, end)`` into the vault tables under ``root``.
+
+    The tables of one batch do not depend on each other, so up to
+    ``parallel_tables`` of them are loaded at the same time as concurrent
+    Spark jobs; the stages they share are written once beforehand.
+    """
     stage_dir = f"{root}/_stages/batch={batch_id}" if persist_stages else None
     stages = Stages(spark, data_dir, start, end, stage_dir)
-    for name in names:
+    if persist_stages:
+        for kind in sorted(set().union(*[_kinds(n) for n in names])):
+            stages.get(kind)
+
+    def load(name: str) -> None:
         path = f"{root}/{name}"
         existing = read_if_exists(spark, path)
         append_rows(new_rows(name, stages, existing), path)
 
+    if parallel_tables <= 1 or len(names) == 1:
+        for name in names:
+            load(name)
+        return
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        for future in [pool.submit(load, n) for n in names]:
+            future.result()
+
 
 def date_batches(spark: SparkSession, data_dir: str, n_batches: int = 2) -> list[tuple[datetime.date, datetime.date]]:
     """Half-open ranges of whole years covering every order date, in ``n_batches`` steps.
