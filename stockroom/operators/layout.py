@@ -37,7 +37,7 @@ def distribute_by(df: DataFrame, table: str, path: str, keys: Sequence[str], n:
     """
     keys = list(keys)
     (df.repartition(n, *keys)
-       .write.mode("overwrite").format("parquet").option("compression", codec)
+       .write.format("parquet").option("compression", codec)
        .option("path", path).bucketBy(n, *keys).sortBy(*keys).saveAsTable(table))
     return df.sparkSession.table(table)
 
@@ -72,7 +72,7 @@ def range_partition(df: DataFrame, path: str, part_start: Column, codec: str = "
     directory gets few, large files.
     """
     staged = df.withColumn(PART_START, part_start)
-    (staged.repartition(PART_START).write.mode("overwrite").option("compression", codec)
+    (staged.repartition(PART_START).write.option("compression", codec)
      .partitionBy(PART_START).parquet(path))
     return df.sparkSession.read.schema(staged.schema).parquet(path)
 

@@ -5,6 +5,7 @@ full tables, views, incremental tables, dated snapshots and split writes.
 from __future__ import annotations
 
 import datetime
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,17 +20,26 @@ def schema_name(custom: str | None, default: str) -> str:
     return custom.strip() if custom and custom.strip() else default
 
 
-def materialize_table(df: DataFrame, name: str, database: str | None = None, default_database: str = "default",
-                      path: str | None = None) -> DataFrame:
-    """Full rebuild of a catalog table, creating its database first when missing."""
+def materialize_table(df: DataFrame, name: str, path: str, database: str | None = None,
+                      default_database: str = "default") -> DataFrame:
+    """Full rebuild of a catalog table, creating its database first when missing.
+
+    Every rebuild is written to a fresh folder under ``path``; the table is
+    then pointed at it (an external table, so re-pointing removes no data).
+    Readers see the old build until the new one is complete.
+    """
     spark = df.sparkSession
     db = schema_name(database, default_database)
+    full = f"`{db}`.`{name}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    writer = df.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(f"`{db}`.`{name}`")
-    return spark.table(f"`{db}`.`{name}`")
+    build = f"{path.rstrip('/')}/build={uuid.uuid4().hex[:12]}"
+    df.write.parquet(build)
+    if spark.catalog.tableExists(f"{db}.{name}"):
+        if spark.catalog.getTable(f"{db}.{name}").tableType != "EXTERNAL":
+            raise ValueError(f"{db}.{name} is a managed table; rebuilds only re-point external tables")
+        spark.sql(f"DROP TABLE {full}")
+    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{build}'")
+    return spark.table(full)
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
@@ -104,6 +114,6 @@ def split_write(df: DataFrame, path: str, routes: Mapping[str, Column], route_co
     for name, pred in reversed(list(routes.items())):
         tag = F.when(F.coalesce(pred, F.lit(False)), F.lit(name)).otherwise(tag)
     tagged = df.withColumn(route_col, tag).filter(F.col(route_col).isNotNull())
-    tagged.write.mode("overwrite").partitionBy(route_col).parquet(path)
+    tagged.write.partitionBy(route_col).parquet(path)
     stored = df.sparkSession.read.schema(tagged.schema).parquet(path)
     return stored.select(route_col, *df.columns)

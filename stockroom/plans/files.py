@@ -92,7 +92,7 @@ def avro_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_count_report(spark: SparkSession, csv_path: str, report_path: str, key: str,
                        name: str = "n") -> DataFrame:
-    """Count rows per value of ``key`` in a CSV with header and overwrite a one-file CSV report.
+    """Count rows per value of ``key`` in a CSV with header and write a one-file CSV report.
 
     The CSV is read as strings; an empty or missing key forms one NULL group.
     The report is small (one row per key value), so it is written as a single

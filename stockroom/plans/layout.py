@@ -203,7 +203,7 @@ def storage_compare(spark: SparkSession, data_dir: str, codec: str = "gzip") ->
     parts = []
     for layout, fmt, c in layouts:
         path = f"{root}/{fmt}"
-        writer = customers.write.mode("overwrite").format(fmt).option("compression", c)
+        writer = customers.write.format(fmt).option("compression", c)
         if fmt == "csv":
             writer = writer.option("header", True)
         writer.save(path)

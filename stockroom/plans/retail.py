@@ -320,8 +320,8 @@ def gmv_mart_table(spark: SparkSession, data_dir: str, schema: str | None = " ma
     """
     path = work_dir(spark, "gmv_by_store_category_table")
     table = table or "gmv_by_store_category_" + path.rstrip("/").rsplit("-", 1)[-1]
-    return materialize_table(gmv_by_store_category(spark, data_dir), table, database=schema,
-                             default_database="default", path=path)
+    return materialize_table(gmv_by_store_category(spark, data_dir), table, path, database=schema,
+                             default_database="default")
 
 
 GMV_MART_TABLE_SQL = GMV_BY_STORE_CATEGORY_SQL

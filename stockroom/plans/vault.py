@@ -26,6 +26,7 @@ code lists and are broadcast; every other join is left to the planner.
 from __future__ import annotations
 
 import datetime
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -374,7 +375,7 @@ class Stages:
             df = self._build(kind)
             if self.persist_to:
                 path = f"{self.persist_to}/stage_{kind}"
-                df.write.mode("overwrite").parquet(path)
+                df.write.parquet(path)
                 df = self.spark.read.parquet(path)
             self._cache[kind] = df
         return self._cache[kind]
@@ -443,7 +444,7 @@ def load_batch(spark: SparkSession, data_dir: str, root: str, names: Sequence[st
     ``parallel_tables`` of them are loaded at the same time as concurrent
     Spark jobs; the stages they share are written once beforehand.
     """
-    stage_dir = f"{root}/_stages/batch={batch_id}" if persist_stages else None
+    stage_dir = f"{root}/_stages/batch={batch_id}-{uuid.uuid4().hex[:12]}" if persist_stages else None
     stages = Stages(spark, data_dir, start, end, stage_dir)
     if persist_stages:
         for kind in sorted(set().union(*[_kinds(n) for n in names])):

@@ -53,9 +53,9 @@ def csv_scan(spark: SparkSession, path: str, header: bool = True, sep: str = ","
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False, header: bool = True) -> None:
-    """Overwrite a CSV report; ``single_file`` collapses it to one file (small reports only)."""
+    """Write a CSV report with header; ``single_file`` collapses it to one file (small reports only)."""
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", header)
+    (out.write.option("header", header)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
@@ -71,7 +71,7 @@ def seed_load(spark: SparkSession, path: str, table: str, schema: StructType | s
     target = as_schema(schema)
     typed = raw.select(*[F.nullif(F.trim(F.col(f.name)), F.lit("")).cast(f.dataType).alias(f.name)
                          for f in target.fields])
-    typed.write.mode("overwrite").saveAsTable(table)
+    typed.write.saveAsTable(table)
     return spark.table(table)
 
 
@@ -91,7 +91,7 @@ def xml_scan(spark: SparkSession, path: str, row_tag: str, schema: StructType |
 
 def xml_sink(df: DataFrame, path: str, row_tag: str, root_tag: str) -> None:
     """Write rows as XML elements; ``_name`` columns become attributes and NULL children are omitted."""
-    df.write.mode("overwrite").format("xml").option("rowTag", row_tag).option("rootTag", root_tag).save(path)
+    df.write.format("xml").option("rowTag", row_tag).option("rootTag", root_tag).save(path)
 
 
 # --- Parquet and JSON ----------------------------------------------------------------------
@@ -103,7 +103,7 @@ def cast_to_schema(df: DataFrame, schema: StructType | str) -> DataFrame:
 
 def parquet_roundtrip(df: DataFrame, path: str, schema: StructType | str, codec: str = "zstd") -> DataFrame:
     """Write ``df`` as Parquet under an explicit schema and codec, then scan it back."""
-    cast_to_schema(df, schema).write.mode("overwrite").option("compression", codec).parquet(path)
+    cast_to_schema(df, schema).write.option("compression", codec).parquet(path)
     return df.sparkSession.read.schema(as_schema(schema)).parquet(path)
 
 
@@ -113,7 +113,7 @@ def partitioned_sink(df: DataFrame, path: str, cols: Sequence[str]) -> None:
     Rows of one value are brought together first, so each directory gets few
     files. Note that an empty string is stored in the default directory too.
     """
-    df.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    df.repartition(*cols).write.partitionBy(*cols).parquet(path)
 
 
 def partitioned_scan(spark: SparkSession, path: str, schema: StructType, predicate) -> DataFrame:
@@ -127,7 +127,7 @@ def partitioned_scan(spark: SparkSession, path: str, schema: StructType, predica
 
 def json_sink(df: DataFrame, path: str) -> None:
     """Export as JSON Lines: one object per line, NULL fields omitted."""
-    df.write.mode("overwrite").option("ignoreNullFields", True).json(path)
+    df.write.option("ignoreNullFields", True).json(path)
 
 
 def json_scan(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -152,7 +152,7 @@ def avro_available(spark: SparkSession, probe_path: str) -> bool:
 
 def avro_roundtrip(df: DataFrame, path: str, avro_schema: str) -> DataFrame:
     """Write records under an Avro schema (JSON text) and read them back with the embedded schema."""
-    df.write.mode("overwrite").format("avro").option("avroSchema", avro_schema).save(path)
+    df.write.format("avro").option("avroSchema", avro_schema).save(path)
     return df.sparkSession.read.format("avro").load(path)
 
 
@@ -228,7 +228,7 @@ def format_footprint(df: DataFrame, root: str, formats: Sequence[tuple[str, str,
         if fmt == "avro" and not avro_available(spark, f"{root.rstrip('/')}/_absent"):
             continue
         path = f"{root.rstrip('/')}/{label}-{codec}"
-        writer = df.write.mode("overwrite").format(fmt)
+        writer = df.write.format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True)
         writer.option("compression", codec).save(path)

@@ -9,6 +9,7 @@ No step gathers the rows in one task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,8 +56,8 @@ def insert_rows(spark: SparkSession, target_path: str, rows: DataFrame, serial:
             filled = filled.withColumn(col, F.lit(value))
     numbered = number_rows(filled, stored_max + 1, serial)
     ordered = numbered.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
-    staging = f"{target_path.rstrip('/')}_staging"
-    ordered.write.mode("overwrite").parquet(staging)
+    staging = f"{target_path.rstrip('/')}_staging/{uuid.uuid4().hex[:12]}"
+    ordered.write.parquet(staging)
     appended = spark.read.parquet(staging)
     append_rows(appended, target_path)
     return appended

@@ -2,16 +2,21 @@
 
 Parquet has no MERGE, and overwriting a path while reading it fails and can
 empty the folder. Tables that are rewritten as a whole (upsert targets,
-mirrors, complete streaming results) are therefore kept as *versions*: each
-write goes to a new folder ``data/v=<n>`` and is then recorded in a small
-commit log ``commits/``; readers take the newest committed version.
+mirrors, complete streaming results, landed micro-batches) are therefore
+kept as *versions*: each attempt at a version is written to a fresh folder
+``data/v=<n>/attempt=<id>`` and then recorded in a small commit log
+``commits/``; readers follow the log. Nothing is ever replaced or removed,
+so a replayed micro-batch cannot damage what an earlier run wrote.
 Insert-only tables (vault hubs, links, satellites) are appended to in place.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -33,38 +38,60 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions of the table at ``root`` whose write finished, from its commit log."""
-    commits = read_if_exists(spark, f"{root.rstrip('/')}/commits")
-    if commits is None:
-        return []
-    return sorted(int(r[0]) for r in commits.select("version").distinct().collect())
+def _commit_log(root: str) -> str:
+    return f"{root.rstrip('/')}/commits"
+
+
+def commit(spark: SparkSession, root: str, version: int, path: str) -> None:
+    """Record that ``path`` holds the complete data of ``version`` (a new file, nothing replaced)."""
+    spark.createDataFrame([(version, path)], "version bigint, path string") \
+        .write.parquet(f"{_commit_log(root)}/commit-{version}-{uuid.uuid4().hex[:12]}")
+
+
+def committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed versions of the table at ``root`` and the folder holding each.
+
+    Only this small log (one row per version) reaches the driver. If a
+    version was committed twice (a replay that raced its first run), the
+    first path in name order is used, so every reader picks the same one.
+    """
+    try:
+        log = spark.read.schema("version bigint, path string").option("recursiveFileLookup", "true") \
+            .parquet(_commit_log(root))
+        rows = log.groupBy("version").agg(F.min("path").alias("path")).collect()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return {}
+        raise
+    return {int(r["version"]): r["path"] for r in rows}
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
+    versions = committed(spark, root)
+    return max(versions) if versions else None
 
 
 def read_latest(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
     """The newest committed version of a versioned table, or None."""
-    v = latest_version(spark, root)
-    if v is None:
+    versions = committed(spark, root)
+    if not versions:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{root.rstrip('/')}/data/v={v}")
+    return reader.parquet(versions[max(versions)])
+
+
+def attempt_path(root: str, version: int) -> str:
+    """A fresh folder for one attempt at writing ``version``; attempts never share a folder."""
+    return f"{root.rstrip('/')}/data/v={version}/attempt={uuid.uuid4().hex[:12]}"
 
 
 def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as version ``version``, then record the version in the commit log.
+    """Write ``df`` as ``version`` into a fresh folder, then record it in the commit log.
 
-    A reader only sees versions in the commit log, so a write that failed
-    half-way is never read; writing the same version again replaces it.
+    Readers only see committed folders, so an attempt that failed half-way
+    is never read, and nothing written before is removed or replaced.
     """
-    base = root.rstrip("/")
-    path = f"{base}/data/v={version}"
-    df.write.mode("overwrite").parquet(path)
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version bigint").write.mode("overwrite") \
-        .parquet(f"{base}/commits/v={version}")
+    path = attempt_path(root, version)
+    df.write.parquet(path)
+    commit(df.sparkSession, root, version, path)
     return path

@@ -2,8 +2,9 @@
 
 Every query keeps its offsets (and any aggregation state) in a checkpoint
 folder, so a stopped query resumes where it stopped. Micro-batch outputs
-are written to one folder per batch id and overwritten when a batch is
-replayed after a failure, so no batch lands twice.
+go to a fresh folder per attempt and are recorded under their batch id in a
+commit log; a batch replayed after a failure is skipped when its id is
+already committed, so no batch lands twice and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stockroom.sources.storage import read_latest, write_version
+from stockroom.sources.storage import latest_version, read_latest, write_version
 
 
 def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
@@ -24,23 +25,12 @@ def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -
     return query
 
 
-def batch_folders(root: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer: each micro-batch replaces folder ``<root>/batch_id=<id>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").json(f"{root.rstrip('/')}/batch_id={batch_id}")
-    return write
-
-
-def read_batch_folders(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Union of all landed micro-batches, without the batch id."""
-    df = spark.read.schema(schema).json(root)
-    return df.drop("batch_id") if "batch_id" in df.columns else df
-
-
 def complete_versions(root: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer for complete-mode results: each trigger stores version ``v=<id>``."""
+    """``foreachBatch`` writer for complete-mode results: each trigger stores version ``<batch id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, root, batch_id)
+        done = latest_version(batch.sparkSession, root)
+        if done is None or done < batch_id:
+            write_version(batch, root, batch_id)
     return write
 
 
