@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the Data Vault tables.
+"""Expected-result SQL (DuckDB) for the Data Vault tables.
 
 Each statement recomputes one vault table from the landed order tables in a
 single pass with plain window functions, independently of the incremental
