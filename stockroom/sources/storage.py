@@ -42,28 +42,33 @@ def _commit_log(root: str) -> str:
     return f"{root.rstrip('/')}/commits"
 
 
-def commit(spark: SparkSession, root: str, version: int, path: str) -> None:
-    """Record that ``path`` holds the complete data of ``version`` (a new file, nothing replaced)."""
-    spark.createDataFrame([(version, path)], "version bigint, path string") \
+def commit(spark: SparkSession, root: str, version: int, path: str, kind: str = "snapshot") -> None:
+    """Record that ``path`` holds ``version`` (a ``snapshot`` or a ``delta``); nothing is replaced."""
+    spark.createDataFrame([(version, path, kind)], "version bigint, path string, kind string") \
         .write.parquet(f"{_commit_log(root)}/commit-{version}-{uuid.uuid4().hex[:12]}")
 
 
-def committed(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed versions of the table at ``root`` and the folder holding each.
+def commit_entries(spark: SparkSession, root: str) -> dict[int, tuple[str, str]]:
+    """Committed versions of the table at ``root``: version -> (folder, kind).
 
     Only this small log (one row per version) reaches the driver. If a
     version was committed twice (a replay that raced its first run), the
     first path in name order is used, so every reader picks the same one.
     """
     try:
-        log = spark.read.schema("version bigint, path string").option("recursiveFileLookup", "true") \
-            .parquet(_commit_log(root))
-        rows = log.groupBy("version").agg(F.min("path").alias("path")).collect()
+        log = spark.read.schema("version bigint, path string, kind string") \
+            .option("recursiveFileLookup", "true").parquet(_commit_log(root))
+        rows = log.groupBy("version").agg(F.min(F.struct("path", "kind")).alias("e")).collect()
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return {}
         raise
-    return {int(r["version"]): r["path"] for r in rows}
+    return {int(r["version"]): (r["e"]["path"], r["e"]["kind"]) for r in rows}
+
+
+def committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed versions of the table at ``root`` and the folder holding each."""
+    return {v: path for v, (path, _) in commit_entries(spark, root).items()}
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
@@ -85,7 +90,7 @@ def attempt_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/data/v={version}/attempt={uuid.uuid4().hex[:12]}"
 
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
+def write_version(df: DataFrame, root: str, version: int, kind: str = "snapshot") -> str:
     """Write ``df`` as ``version`` into a fresh folder, then record it in the commit log.
 
     Readers only see committed folders, so an attempt that failed half-way
@@ -93,5 +98,24 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     """
     path = attempt_path(root, version)
     df.write.parquet(path)
-    commit(df.sparkSession, root, version, path)
+    commit(df.sparkSession, root, version, path, kind)
     return path
+
+
+def read_snapshot_and_deltas(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    """The newest snapshot together with every later delta, and the number of those deltas.
+
+    Columns that only some versions have (a table that gained columns) are
+    NULL in the others.
+    """
+    entries = commit_entries(spark, root)
+    if not entries:
+        return None, 0
+    snapshots = [v for v, (_, kind) in entries.items() if kind == "snapshot"]
+    base = max(snapshots) if snapshots else -1
+    versions = sorted(v for v in entries if v >= base)
+    frames = [spark.read.parquet(entries[v][0]) for v in versions]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out, len([v for v in versions if v > base])
