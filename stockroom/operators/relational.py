@@ -108,14 +108,21 @@ def join_broadcast(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
 def join_outer_reduced(fact: DataFrame, dim: DataFrame, on) -> DataFrame:
     """Keep every dimension row with its matching fact rows.
 
-    Equivalent to ``fact.join(dim, on, 'right')``, but the fact side is first
-    reduced to the keys the dimension holds by a semi-join, so facts without
-    a dimension row never cross the network twice. Only the distinct keys of
-    the dimension are broadcast, and only when they are provably few.
+    Equivalent to ``fact.join(dim, on, 'right')``, written so that a hot key
+    on the fact side can be split: the matches come from an inner join (where
+    adaptive execution may split a skewed partition on either side), and the
+    dimension rows without facts come from an anti-join against the fact's
+    distinct keys (a partially aggregated, skew-free list), with NULL fact
+    columns. Facts whose key the dimension lacks never reach the output.
     """
-    keys = dim.select(*_cols(on)).distinct()
-    reduced = join_broadcast(fact, keys, on, "left_semi")
-    return dim.join(reduced, on, "left")
+    keys = _cols(on)
+    matched = fact.join(dim, keys, "inner")
+    fact_keys = fact.select(*keys).filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])) \
+        .distinct()
+    lonely = dim.join(fact_keys, keys, "left_anti")
+    fact_only = [f for f in fact.schema.fields if f.name not in keys]
+    lonely = lonely.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in fact_only])
+    return matched.unionByName(lonely)
 
 
 def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, object, bool]]) -> DataFrame:
