@@ -37,8 +37,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     are rows redistributed round-robin; a scan that already has enough splits
     is left as it is, so large inputs pay no extra shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the RDD layer keep the scan's own splits.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 # --- projections and filters -------------------------------------------------
