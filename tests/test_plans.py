@@ -63,3 +63,22 @@ def test_vault_batch_filter_reaches_the_scan(spark, small_dir):
     raw = vault.raw_orders_batch(spark, small_dir, dt.date(1996, 1, 1), dt.date(1997, 1, 1), with_lines=False)
     plan = _formatted(raw)
     assert "PushedFilters: [IsNotNull(o_orderdate), GreaterThanOrEqual(o_orderdate" in plan
+
+
+def test_hub_keys_are_reduced_before_hashing(spark, small_dir):
+    stages = vault.Stages(spark, small_dir)
+    tree = _plan(vault.new_rows("hub_part", stages, None)).splitlines()
+    partial = [i for i, line in enumerate(tree) if "partial_min(__o" in line]
+    assert partial and "HashAggregate" in tree[partial[0]]
+    # Lines below the partial aggregate are closer to the scan: no hashing there.
+    assert not any("md5" in line.lower() for line in tree[partial[0]:])
+    assert any("md5" in line.lower() for line in tree[:partial[0]])
+
+
+def test_spread_only_when_splits_are_few(spark):
+    from stockroom.operators.relational import spread
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(0, 100, numPartitions=1)
+    many = spark.range(0, 100, numPartitions=cores * 2)
+    assert spread(few).rdd.getNumPartitions() == cores
+    assert spread(many).rdd.getNumPartitions() == cores * 2
