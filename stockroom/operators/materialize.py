@@ -77,12 +77,14 @@ def freshness_gate(df: DataFrame, col: str, calc_date: datetime.date) -> DataFra
 
 def dated_snapshot(df: DataFrame, database: str, table: str, path: str, calc_date: datetime.date,
                    ready: bool) -> DataFrame | None:
-    """Replace the ``calc_date`` partition of a mart table with ``df``; other dates are kept.
-
-    Creates the database and the partitioned table when missing. Uses a
-    static partition overwrite, so the partition holds exactly ``df`` after
-    the run even when ``df`` is empty, and a rerun gives the same table.
-    Nothing is written when ``ready`` is false. Returns the stored partition.
+    """Make the ``calc_date`` partition of a mart table hold exactly ``df``; other dates are kept.
+
+    Creates the database and the partitioned table when missing. The rows
+    are written to a fresh folder and the partition is then pointed at it,
+    so the partition holds exactly ``df`` after the run (also when ``df`` is
+    empty), a rerun gives the same table, readers never see a half-written
+    date, and no earlier files are removed. Nothing is written when
+    ``ready`` is false. Returns the stored partition.
     """
     spark = df.sparkSession
     full = f"`{database}`.`{table}`"
@@ -91,12 +93,12 @@ def dated_snapshot(df: DataFrame, database: str, table: str, path: str, calc_dat
     spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({cols}, calc_date date) USING parquet "
               f"PARTITIONED BY (calc_date) LOCATION '{path}'")
     if ready:
-        view = f"__snapshot_{table}"
-        df.createOrReplaceTempView(view)
-        names = ", ".join(f"`{f.name}`" for f in df.schema.fields)
-        spark.sql(f"INSERT OVERWRITE TABLE {full} PARTITION (calc_date = DATE'{calc_date.isoformat()}') "
-                  f"SELECT {names} FROM {view}")
-        spark.catalog.dropTempView(view)
+        day = calc_date.isoformat()
+        folder = f"{path.rstrip('/')}/builds/calc_date={day}/{uuid.uuid4().hex[:12]}"
+        df.write.parquet(folder)
+        spec = f"PARTITION (calc_date = DATE'{day}')"
+        spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS {spec} LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {full} {spec} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(full)
     return spark.table(full).filter(F.col("calc_date") == F.lit(calc_date))
 

@@ -104,3 +104,20 @@ def test_date_ranges_touching():
     wider = lay.date_ranges_touching(dt.datetime(2023, 1, 30, 12), dt.datetime(2023, 3, 2, 0, 0, 1),
                                      dt.date(2023, 1, 1), dt.date(2023, 12, 31), 30)
     assert wider == [dt.date(2023, 1, 1), dt.date(2023, 1, 31), dt.date(2023, 3, 2)]
+
+
+def test_dated_snapshot_replaces_one_date_and_keeps_others(spark, scratch):
+    import datetime as dt
+    from stockroom.operators.materialize import dated_snapshot
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    a = spark.createDataFrame([(1, 10)], "k long, v long")
+    b = spark.createDataFrame([(2, 20), (3, 30)], "k long, v long")
+    dated_snapshot(a, "mart_test", "snap", f"{scratch}/snap", d1, True)
+    dated_snapshot(b, "mart_test", "snap", f"{scratch}/snap", d2, True)
+    dated_snapshot(b, "mart_test", "snap", f"{scratch}/snap", d1, True)
+    dated_snapshot(a, "mart_test", "snap", f"{scratch}/snap", d1, False)
+    got = sorted((r["k"], r["calc_date"]) for r in spark.table("mart_test.snap").collect())
+    assert got == [(2, d1), (2, d2), (3, d1), (3, d2)]
+    empty = spark.createDataFrame([], "k long, v long")
+    assert dated_snapshot(empty, "mart_test", "snap", f"{scratch}/snap", d2, True).count() == 0
+    assert spark.table("mart_test.snap").count() == 2
