@@ -6,10 +6,23 @@ whole table and returns one row per document unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockroom.llm.exact import exact_duplicates
+from stockroom.llm.language import fit_languages, predict_languages
+from stockroom.llm.lines import without_boilerplate
+from stockroom.llm.mixing import mixed_sample
+from stockroom.llm.quality import Trees, fit_quality, id_fold, quality_scores
 from stockroom.llm.simhash import simhash_components
+from stockroom.llm.token_counts import token_counts
+
+#: A text is good enough from this quality score on.
+MIN_QUALITY = 0.3
+#: Texts with more tokens don't fit a training sequence.
+MAX_TOKENS = 512
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +39,53 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal texts; of each group the latest document stays."""
     return (exact_duplicates(documents(spark, data_dir), keep="largest")
             .withColumnRenamed("id", "doc_id"))
+
+
+def topic_of_text() -> Column:
+    """A coarse topic by tell-tale strings: licence terms, contact data, tables, or prose."""
+    def has(*signs: str) -> Column:
+        found = F.lit(False)
+        for sign in signs:
+            found |= F.contains(F.col("text"), F.lit(sign))
+        return found
+
+    return (F.when(has("License", "license", "Copyright"), "legal").when(has("@", "http"), "contact")
+            .when(has(" | "), "table").otherwise("prose"))
+
+
+def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight and draw of every document for a corpus with flattened source, language and topic shares."""
+    return mixed_sample(documents(spark, data_dir), topic_of_text()).drop("text")
+
+
+def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that ten sources or more share."""
+    return without_boilerplate(documents(spark, data_dir), min_sites=10)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> Trees:
+    """Fitted on the labelled documents outside the held-out fold."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(id_fold("doc_id", 5) != 0)
+    return fit_quality(documents(spark, data_dir), labels)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, from its text alone."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return (quality_scores(docs, quality_model(spark, data_dir))
+            .select("doc_id", (id_fold("doc_id", 5) == 0).alias("held_out"), "score",
+                    (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents outside the held-out fold."""
+    docs = documents(spark, data_dir)
+    held_out = id_fold("doc_id", 4) == 2
+    found = predict_languages(docs, fit_languages(docs.where(~held_out))).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a training sequence."""
+    return (token_counts(documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+            .select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit")))
