@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.exact import exact_duplicates
+from stockroom.llm.fingerprints import edit_fingerprints
 from stockroom.llm.language import fit_languages, predict_languages
 from stockroom.llm.lines import without_boilerplate
 from stockroom.llm.mixing import mixed_sample
 from stockroom.llm.quality import Trees, fit_quality, id_fold, quality_scores
 from stockroom.llm.simhash import simhash_components
+from stockroom.llm.substrings import without_repeated_passages
 from stockroom.llm.token_counts import token_counts
 
 #: A text is good enough from this quality score on.
@@ -89,3 +91,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a training sequence."""
     return (token_counts(documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
             .select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit")))
+
+
+def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words or more that occur twice."""
+    return (without_repeated_passages(documents(spark, data_dir), window=35)
+            .select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    return edit_fingerprints(documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
