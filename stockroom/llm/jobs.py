@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.llm.encoding import decode, encode, read_ranks
 from stockroom.llm.exact import exact_duplicates
 from stockroom.llm.fingerprints import edit_fingerprints
 from stockroom.llm.language import fit_languages, predict_languages
@@ -102,3 +103,12 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     return edit_fingerprints(documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    found = encode(documents(spark, data_dir), ranks)
+    return found.select(F.col("id").alias("doc_id"), F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2(decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
