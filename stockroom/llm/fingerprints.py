@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ PERIOD = 1024
 DENSE = 64
 PER_DOUBLING = 32
 DOUBLINGS = 40
-BANDS, BAND_SAMPLES = 8, 8
+BANDS, BAND_SAMPLES = 4, 8
 #: So few texts walk one by one; more of them walk side by side.
 FEW = 16
 
@@ -153,6 +154,14 @@ _ARROW = pa.schema([("id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256
                     ("bands", pa.list_(pa.int64())), ("part", pa.int32()), ("edge", pa.string()), ("text", pa.string())])
 
 
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text for the way to its neighbours."""
+    squeeze = zstandard.ZstdCompressor(level=1).compress
+    for batch in in_pieces(batches):
+        yield pa.record_batch({"id": batch.column("id"), "tie": batch.column("tie"), "text": pa.array(
+            [squeeze(t.encode("utf-8")) for t in batch.column("text").to_pylist()], pa.binary())})
+
+
 def _walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each text with the next one of the sorted partition; hand out the first and last for their neighbours."""
     part, held = TaskContext.get().partitionId(), None
@@ -160,8 +169,9 @@ def _walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     def edge(which: str, i: int | None, text: str) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([{"id": i, "part": part, "edge": which, "text": text}], schema=_ARROW)
 
-    for batch in in_pieces(batches, max_bytes=4_000_000):
-        ids, texts = batch.column("id").to_pylist(), batch.column("text").to_pylist()
+    release = zstandard.ZstdDecompressor().decompress
+    for batch in in_pieces(batches, max_bytes=2_000_000):
+        ids, texts = batch.column("id").to_pylist(), [release(t).decode("utf-8") for t in batch.column("text").to_pylist()]
         own = list(zip(ids, texts, embed(texts)))
         if held is None:
             yield edge("first", ids[0], texts[0])
@@ -201,8 +211,9 @@ def edit_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: s
     come last. Rows that repeat an id are ordered by their text.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
-    order = [F.col("id").desc_nulls_last(), F.xxhash64("text")]
-    found = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_walk_partition, COMPARED),
+    order = [F.col("id").desc_nulls_last(), F.col("tie")]
+    found = stored(rows.withColumn("tie", F.xxhash64("text")).mapInArrow(_squeeze, "id long, tie long, text binary")
+                   .repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_walk_partition, COMPARED),
                    "edit-fingerprints")
     edges = found.where("edge IS NOT NULL").select("part", "edge", "id", "text")
     parts = [r.part for r in edges.where("edge = 'first'").select("part").orderBy("part").collect()]  # one per partition
@@ -212,10 +223,12 @@ def edit_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: s
              .join(edges.where("edge = 'first'").select(F.col("part").alias("next_part"), F.col("text").alias("following")),
                    "next_part").select("id", "text", "following").mapInArrow(_walk_seams, COMPARED))
     full = found.where("edge IS NULL").union(stored(seams, "edit-fingerprint-seams")).drop("part", "edge", "text")
-    banded = full.where("id IS NOT NULL").select("id", "fingerprint", F.explode("bands").alias("band"))
-    heads = (banded.groupBy("band").agg(F.min(F.struct("id", "fingerprint")).alias("head"), F.max("id").alias("last"))
-             .where("last > head.id").select("band", F.col("head.id").alias("near_id"), F.col("head.fingerprint").alias("head_print")))
-    near = (banded.join(heads, "band").where("id > near_id").select("id", "fingerprint", "near_id", "head_print").distinct()
+    prints = full.where("id IS NOT NULL").select("id", "fingerprint")
+    banded = full.where("id IS NOT NULL").select("id", F.explode("bands").alias("band"))
+    heads = banded.groupBy("band").agg(F.min("id").alias("near_id"), F.max("id").alias("last")).where("last > near_id")
+    near = (banded.join(heads, "band").where("id > near_id").select("id", "near_id").distinct().join(prints, "id")
+            .join(prints.select(F.col("id").alias("near_id"), F.col("fingerprint").alias("head_print")), "near_id")
+            .select("id", "fingerprint", "near_id", "head_print")
             .mapInArrow(lambda batches: _verify(batches, min_likeness), "id long, near_id long")
             .groupBy("id").agg(F.min("near_id").alias("near_id")))
     return (full.join(near, "id", "left")
