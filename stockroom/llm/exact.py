@@ -98,9 +98,11 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         raise ValueError(f"keep must be smallest or largest, not {keep!r}")
     smallest = keep == "smallest"
     rows = docs.select(F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
-    order = [F.col("text"), F.col("id").asc_nulls_last() if smallest else F.col("id").desc_nulls_last()]
+    # Splitters are gathered on the driver, so they hold the beginning and a hash of a text instead of all of it.
+    lead = [F.substring("text", 1, 32), F.xxhash64("text")]
+    last = F.col("id").asc_nulls_last() if smallest else F.col("id").desc_nulls_last()
     runs = stored(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.repartitionByRange(*lead, last).sortWithinPartitions(*lead, "text", last)
         .select("id", "text", F.sha2("text", 256).alias("text_sha256"))
         .mapInArrow(equal_runs, RUN_COLUMNS), "exact-runs")
     best = F.min if smallest else F.max
