@@ -29,7 +29,7 @@ from stockroom.llm.pretokens import pretokens
 from stockroom.session import work_dir
 
 #: Bytes of text in a block, give or take one document.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 8_000_000
 #: Between words of a pack; the byte occurs in no UTF-8 text.
 _BETWEEN = b"\xff"
 

@@ -53,7 +53,23 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], max_sweeps: int = 2
     return cells.drop("change")
 
 
-def mixed_sample(docs: DataFrame, topic: Column, exponent: float = 0.8,
+def sampling_rate(cells: DataFrame, share: float) -> float:
+    """Factor that turns weights into probabilities which keep ``share`` of all tokens.
+
+    Cells that the factor lifts above 1 are taken whole and the others make up for what these can't give.
+    """
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    rate, taken_whole = share, 0
+    while True:
+        full = F.col("weight") * rate >= 1
+        n, tokens, rest = cells.agg(F.count(F.when(full, 1)), F.sum(F.when(full, F.col("tokens"))),
+                                    F.sum(F.when(~full, F.col("tokens") * F.col("weight")))).first()
+        if n <= taken_whole or not rest:
+            return rate
+        rate, taken_whole = max(rate, (share * total - tokens) / rest), n
+
+
+def mixed_sample(docs: DataFrame, topic: Column, share: float = 0.5, exponent: float = 0.8,
                  targets: Mapping[str, DataFrame] | None = None, id_column: str = "doc_id",
                  text_column: str = "text", source_column: str = "source", language_column: str = "lang",
                  seed: int = 7) -> DataFrame:
@@ -62,10 +78,9 @@ def mixed_sample(docs: DataFrame, topic: Column, exponent: float = 0.8,
     Without ``targets`` (for ``source``, ``lang``, ``topic``) the present
     shares are flattened by ``exponent``. Returns every input row with all its
     columns, and ``topic, tokens, weight, probability, sampled`` (which replace
-    columns of these names). Tokens are counted as words. The rarest cell is
-    taken whole, the others in proportion, so the sample is the largest that
-    keeps the calibration. The draw hangs on id and text alone: repeated rows
-    share it, and so do reruns. A missing source, language or topic is a value of its
+    columns of these names). Tokens are counted as words. The sample holds about
+    ``share`` of them; cells too rare for their target are taken whole. The
+    draw hangs on id and text alone: repeated rows share it, and so do reruns. A missing source, language or topic is a value of its
     own; texts without words get weight 0 where their cell has no other text.
     """
     added = ["topic", "tokens", "weight", "probability", "sampled"]
@@ -78,8 +93,8 @@ def mixed_sample(docs: DataFrame, topic: Column, exponent: float = 0.8,
     goals = {f"__{k}": v for k, v in (targets or {}).items()} or {
         column: flattened_shares(cells, column, exponent) for column in key}
     weighed = rake(cells, goals)
-    highest = weighed.agg(F.max("weight")).first()[0] or 1.0
+    rate = sampling_rate(weighed, share)
     draw = F.pmod(F.xxhash64(F.col(id_column), text, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return (rows.withColumns(key).join(weighed.drop("tokens"), list(key))
-            .withColumn("probability", F.col("weight") / highest)
+            .withColumn("probability", F.least(F.lit(1.0), F.col("weight") * rate))
             .withColumn("sampled", draw < F.col("probability")).drop(*key))

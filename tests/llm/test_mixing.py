@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom.llm.mixing import mixed_sample, rake
+from stockroom.llm.mixing import mixed_sample, rake, sampling_rate
 
 
 def test_weights_meet_all_targets(spark):
@@ -26,12 +26,19 @@ def test_sample_follows_the_weights(spark):
     rows = [(i, "five words are in here", "big" if i % 10 else "small", "en", "clash") for i in range(20000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, weight string")
     target = {"source": spark.createDataFrame([("big", 1.0), ("small", 1.0)], "value string, share double")}
-    got = mixed_sample(docs, F.lit("all"), targets=target)
+    got = mixed_sample(docs, F.lit("all"), share=0.2, targets=target)
     counts = {r.source: r["count"] for r in got.where("sampled").groupBy("source").count().collect()}
     assert counts["small"] == 2000 and abs(counts["big"] - 2000) < 200
     assert got.count() == 20000 and dict(got.dtypes)["weight"] == "double"
 
 
+def test_rare_cells_are_taken_whole(spark):
+    cells = spark.createDataFrame([("a", 900, 0.5), ("b", 90, 4.0), ("c", 10, 19.0)], "topic string, tokens long, weight double")
+    rate = sampling_rate(cells, 0.5)
+    kept = sum(r.tokens * min(1, r.weight * rate) for r in cells.collect())
+    assert kept == pytest.approx(500)
+
+
 def test_odd_rows(spark, make_docs):
     rows = [(1, None, None, None), (1, None, None, None), (None, "", "a", None), (2, "word " * 50000, "a", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
