@@ -18,8 +18,3 @@ def size_pretty(c) -> Column:
         scaled = F.round(b / F.lit(1024 ** power)).cast("bigint").cast("string")
         expr = F.when(F.abs(b) >= threshold, F.concat(scaled, F.lit(" " + SIZE_UNITS[power]))).otherwise(expr)
     return expr
-
-
-def size_gb(c) -> Column:
-    b = F.col(c) if isinstance(c, str) else c
-    return F.round(b / F.lit(1024 ** 3), 3)

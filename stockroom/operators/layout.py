@@ -42,11 +42,6 @@ def distribute_by(df: DataFrame, table: str, path: str, keys: Sequence[str], n:
     return df.sparkSession.table(table)
 
 
-def bucket_of(keys: Sequence[str], n: int) -> Column:
-    """The bucket a row is stored in by :func:`distribute_by` (Spark's bucket hash)."""
-    return F.pmod(F.hash(*[F.col(k) for k in keys]), F.lit(n))
-
-
 # --- range partitioning ------------------------------------------------------------------
 
 def date_range_start(col: str | Column, start: datetime.date, end: datetime.date, days: int) -> Column:
@@ -69,10 +64,10 @@ def range_partition(df: DataFrame, path: str, part_start: Column, codec: str = "
     """Write ``df`` with one directory per range (``part_start=...``) and read it back.
 
     Rows of one range are brought together before the write, so each range
-    directory gets few, large files.
+    directory gets few, large files; a range with very many rows is split.
     """
     staged = df.withColumn(PART_START, part_start)
-    (staged.repartition(PART_START).write.option("compression", codec)
+    (staged.hint("rebalance", PART_START).write.option("compression", codec)
      .partitionBy(PART_START).parquet(path))
     return df.sparkSession.read.schema(staged.schema).parquet(path)
 

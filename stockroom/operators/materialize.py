@@ -42,10 +42,13 @@ def materialize_table(df: DataFrame, name: str, path: str, database: str | None
     return spark.table(full)
 
 
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """A named, unstored model that other models read by name."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def materialize_view(spark: SparkSession, query: str, name: str) -> DataFrame:
+    """A named, unstored model that other models read by name.
+
+    The session keeps the query's text, so each read sees the tables as they are then.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    return spark.table(name)
 
 
 def materialize_incremental(df: DataFrame, path: str, key: str) -> DataFrame:

@@ -84,7 +84,7 @@ def uniqueness(cols: Sequence[str]) -> Metric:
     def frame(df: DataFrame) -> DataFrame:
         keyed = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
         per_key = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("cnt"))
-        return per_key.agg(_ratio(F.sum(F.when(F.col("cnt") == 1, F.col("cnt"))), F.sum("cnt")))
+        return per_key.agg(_ratio(F.sum(F.when(F.col("cnt") == 1, F.lit(1)).otherwise(F.lit(0))), F.sum("cnt")))
 
     return Metric("Column", ",".join(cols), "Uniqueness", frame=frame)
 

@@ -2,12 +2,9 @@
 windows, sorts and unions.
 
 Every operator returns a lazy DataFrame; Catalyst pushes the filters and
-column selections into the scans. Joins broadcast a side only when its size
-is bounded: either the caller states a bound that the data promises, or a
-cheap ``limit(n + 1)`` count proves it. Otherwise the join is left to the
-planner and to adaptive execution, which switches to a broadcast at run time
-when the measured side is small and splits skewed partitions when a key is
-hot.
+column selections into the scans. Joins are left to the planner and to
+adaptive execution, which broadcasts a side that proves small at run time and
+splits skewed partitions when a key is hot.
 """
 
 from __future__ import annotations
@@ -20,96 +17,24 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.text import contains_keyword
 
-# Rows a dimension may hold and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def _cols(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    A scan yields one task per file split; a small table stored as one row
-    group is one task, so CPU-heavy per-row work (tokenizing, hashing,
-    parsing) before the first shuffle would run on a single core. Only then
-    are rows redistributed round-robin; a scan that already has enough splits
-    is left as it is, so large inputs pay no extra shuffle.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the RDD layer keep the scan's own splits.
-        return df
-    return df.repartition(target) if splits < target else df
-
-
 # --- projections and filters -------------------------------------------------
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str] | Sequence[tuple[str, str]]) -> DataFrame:
-    """Select columns under new names; ``mapping`` is source -> target, in output order."""
-    items = mapping.items() if isinstance(mapping, Mapping) else mapping
-    return df.select([F.col(src).alias(dst) for src, dst in items])
-
-
-def derive_filter(df: DataFrame, columns: Mapping[str, Column], predicate: Column | None = None) -> DataFrame:
-    """Add computed columns, then keep rows where the predicate is true."""
-    out = df.withColumns(dict(columns)) if columns else df
-    return out.filter(predicate) if predicate is not None else out
-
-
-def load_slice(df: DataFrame, col: str, start, end) -> DataFrame:
-    """Rows with ``start <= col < end`` on the uncast column, so the filter reaches the scan."""
-    c = F.col(col)
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (c >= F.lit(start))
-    if end is not None:
-        cond = cond & (c < F.lit(end))
-    return df.filter(cond)
-
-
 def filter_in(df: DataFrame, col: str, values: Iterable | None) -> DataFrame:
     """Multi-select filter; an empty or missing list keeps every row."""
     vals = list(values or [])
     return df.filter(F.col(col).isin(vals)) if vals else df
 
 
-def filter_keyword(df: DataFrame, col: str, keyword: str | None) -> DataFrame:
-    """Case-sensitive substring filter; an empty keyword keeps every row."""
-    return df.filter(contains_keyword(col, keyword)) if keyword else df
-
-
 def distinct_values(df: DataFrame, cols) -> DataFrame:
     return df.select(*_cols(cols)).distinct()
 
 
 # --- joins --------------------------------------------------------------------
 
-def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
-def join_broadcast(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = BROADCAST_ROW_LIMIT, bounded: bool = False) -> DataFrame:
-    """Join without shuffling the fact side when the dimension is small.
-
-    ``bounded=True`` states that the data promises a fixed small size (a code
-    list); otherwise the dimension is measured first and a plain join, planned
-    by size at run time, is used beyond ``max_rows``.
-    """
-    if bounded or is_bounded(dim, max_rows):
-        return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
-
-
 def join_outer_reduced(fact: DataFrame, dim: DataFrame, on) -> DataFrame:
     """Keep every dimension row with its matching fact rows.
 
@@ -130,34 +55,13 @@ def join_outer_reduced(fact: DataFrame, dim: DataFrame, on) -> DataFrame:
     return matched.unionByName(lonely)
 
 
-def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, object, bool]]) -> DataFrame:
-    """Chain inner joins of a fact to ``(dim, on, bounded)`` dimensions."""
-    out = fact
-    for dim, on, bounded in dims:
-        out = out.join(F.broadcast(dim), on, "inner") if bounded else out.join(dim, on, "inner")
-    return out
-
-
-def join_left_chain(base: DataFrame, lookups: Sequence[tuple[DataFrame, object]]) -> DataFrame:
-    """Chained left joins that keep every base row; a lookup may be aliased to serve two roles."""
-    return reduce(lambda acc, item: acc.join(item[0], item[1], "left"), lookups, base)
-
-
 def join_semi(left: DataFrame, right: DataFrame, keys) -> DataFrame:
     """Rows of ``left`` whose key occurs in ``right``; never repeats a left row."""
     return left.join(right.select(*_cols(keys)), _cols(keys), "left_semi")
 
 
-def join_anti(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    return left.join(right.select(*_cols(keys)), _cols(keys), "left_anti")
-
-
 # --- aggregates ---------------------------------------------------------------
 
-def group_count(df: DataFrame, keys, name: str = "n") -> DataFrame:
-    return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(name))
-
-
 def key_cardinality(df: DataFrame, cols) -> DataFrame:
     """Rows and exact distinct non-NULL values of candidate keys, plus the top value's share.
 
@@ -182,12 +86,6 @@ def key_cardinality(df: DataFrame, cols) -> DataFrame:
     )
 
 
-def group_count_distinct(df: DataFrame, keys, col: str) -> DataFrame:
-    """Rows and exact distinct values of ``col`` per group; a NULL key forms its own group."""
-    return df.groupBy(*_cols(keys)).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.countDistinct(col).alias("n_distinct"))
-
-
 def column_extremes(df: DataFrame, col: str, dtype: str | None = None) -> DataFrame:
     c = F.col(col).cast(dtype) if dtype else F.col(col)
     return df.agg(F.max(c).alias(f"max_{col}"), F.min(c).alias(f"min_{col}"))
@@ -259,7 +157,3 @@ def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
 def first_rows(df: DataFrame, n: int, order: Sequence[tuple[str, bool]]) -> DataFrame:
     """The first ``n`` rows in a stated order, so repeated runs agree."""
     return sort_rows(df, order).limit(n)
-
-
-def union_all(*dfs: DataFrame, allow_missing: bool = False) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=allow_missing), dfs)

@@ -58,28 +58,6 @@ def _first_per_key(rows: DataFrame, pk: str, order: Sequence[str]) -> DataFrame:
     return pick_per_key(rows, [pk], [F.col(c) for c in order])
 
 
-def load_hub(sources: Sequence[DataFrame], pk: str, keys: Sequence[str],
-             existing: DataFrame | None = None) -> DataFrame:
-    """New hub rows ``(pk, *keys, load_date, record_source)`` from tagged sources."""
-    cols = [pk, *keys, LOAD_DATE, RECORD_SOURCE, SOURCE_RANK]
-    rows = _union([s.select(*cols) for s in sources]).filter(_not_null([pk, LOAD_DATE]))
-    picked = _first_per_key(rows, pk, [LOAD_DATE, SOURCE_RANK])
-    if existing is not None:
-        picked = picked.join(existing.select(pk), pk, "left_anti")
-    return picked.select(pk, *keys, LOAD_DATE, RECORD_SOURCE)
-
-
-def load_link(sources: Sequence[DataFrame], pk: str, foreign_keys: Sequence[str],
-              existing: DataFrame | None = None) -> DataFrame:
-    """New link rows ``(pk, *foreign_keys, load_date, record_source)``; rows with a NULL key are skipped."""
-    cols = [pk, *foreign_keys, LOAD_DATE, RECORD_SOURCE, SOURCE_RANK]
-    rows = _union([s.select(*cols) for s in sources]).filter(_not_null([pk, *foreign_keys, LOAD_DATE]))
-    picked = _first_per_key(rows, pk, [LOAD_DATE, SOURCE_RANK])
-    if existing is not None:
-        picked = picked.join(existing.select(pk), pk, "left_anti")
-    return picked.select(pk, *foreign_keys, LOAD_DATE, RECORD_SOURCE)
-
-
 def first_seen(sources: Sequence[tuple[str, DataFrame]], parts: Sequence[str]) -> DataFrame:
     """Earliest load date and source of each distinct tuple of business-key parts.
 
@@ -90,15 +68,13 @@ def first_seen(sources: Sequence[tuple[str, DataFrame]], parts: Sequence[str]) -
     per task before the shuffle. Hash keys are computed afterwards, on the
     reduced rows only.
     """
-    if len(sources) > 8:
-        raise ValueError("at most 8 sources")
-    coded = [df.select(*parts, (F.unix_date(F.col(LOAD_DATE)).cast("long") * 8 + i).alias("__o"))
+    coded = [df.select(*parts, (F.unix_date(F.col(LOAD_DATE)).cast("long") * len(sources) + i).alias("__o"))
              .filter(F.col("__o").isNotNull()) for i, (_, df) in enumerate(sources)]
     first = _union(coded).groupBy(*parts).agg(F.min("__o").alias("__o"))
     names = F.array(*[F.lit(name) for name, _ in sources])
-    rank = F.pmod(F.col("__o"), F.lit(8))
+    rank = F.pmod(F.col("__o"), F.lit(len(sources)))
     return first.select(*parts,
-                        F.date_from_unix_date(F.floor(F.col("__o") / 8).cast("int")).alias(LOAD_DATE),
+                        F.date_from_unix_date(F.floor((F.col("__o") - rank) / len(sources)).cast("int")).alias(LOAD_DATE),
                         rank.cast("int").alias(SOURCE_RANK),
                         F.element_at(names, (rank + 1).cast("int")).alias(RECORD_SOURCE))
 
@@ -144,10 +120,10 @@ def load_satellite(batch: DataFrame, pk: str, hashdiff: str, payload: Sequence[s
 
 def load_t_link(batch: DataFrame, pk: str, columns: Sequence[str], tie_breakers: Sequence[str] = (),
                 existing: DataFrame | None = None) -> DataFrame:
-    """New transactional-link rows: one per key from its earliest load date."""
+    """New transactional-link rows: one per key from its earliest load date; rows without a date come last."""
     cols = list(dict.fromkeys([pk, *columns, *tie_breakers, LOAD_DATE, RECORD_SOURCE]))
-    rows = batch.select(*cols).filter(_not_null([pk, LOAD_DATE]))
-    picked = _first_per_key(rows, pk, [LOAD_DATE, *tie_breakers])
+    rows = batch.select(*cols).filter(_not_null([pk]))
+    picked = pick_per_key(rows, [pk], [F.col(LOAD_DATE).isNull(), *(F.col(c) for c in (LOAD_DATE, *tie_breakers))])
     if existing is not None:
         picked = picked.join(existing.select(pk), pk, "left_anti")
     return picked.select(pk, *[c for c in columns if c != pk], LOAD_DATE, RECORD_SOURCE)

@@ -160,7 +160,7 @@ def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     purchases = read_table(spark, data_dir, "purchases")
     by_type = work_dir(spark, "purchases_by_payment_type")
-    purchases.repartition("purchase_payment_type").write.partitionBy("purchase_payment_type").parquet(by_type)
+    purchases.hint("rebalance", "purchase_payment_type").write.partitionBy("purchase_payment_type").parquet(by_type)
     return lay.table_sizes({
         "purchases": purchases,
         "purchase_items": read_table(spark, data_dir, "purchase_items"),

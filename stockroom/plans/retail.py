@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import contains_keyword
@@ -27,12 +27,15 @@ from stockroom.operators.materialize import (
     freshness_gate,
     materialize_incremental,
     materialize_table,
+    materialize_view,
     split_write,
 )
 from stockroom.operators.relational import (
     distinct_values,
     filter_in,
+    first_rows,
     join_outer_reduced,
+    join_semi,
     share_of_total,
 )
 from stockroom.session import work_dir
@@ -325,3 +328,105 @@ def gmv_mart_table(spark: SparkSession, data_dir: str, schema: str | None = " ma
 
 
 GMV_MART_TABLE_SQL = GMV_BY_STORE_CATEGORY_SQL
+
+
+# --- receipts, stock and best customers -------------------------------------------------------
+
+def receipt_totals_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the view ``receipt_totals``: lines, units and amount of every receipt.
+
+    The view keeps its query, not rows, so it always shows the tables as they are.
+    """
+    return materialize_view(spark, f"""
+        SELECT p.purchase_id, p.store_id, p.customer_id, p.purchase_date, coalesce(i.lines, 0L) AS lines, i.units, i.amount
+        FROM (SELECT DISTINCT purchase_id, store_id, customer_id, purchase_date, purchase_payment_type
+              FROM parquet.`{data_dir}/purchases.parquet`) p
+        LEFT JOIN (SELECT purchase_id, count(*) AS lines, sum(product_count) AS units,
+                          cast(sum(product_price * product_count) AS decimal(38,2)) AS amount
+                   FROM parquet.`{data_dir}/purchase_items.parquet` GROUP BY purchase_id) i
+        ON p.purchase_id = i.purchase_id""", "receipt_totals")
+
+
+RECEIPT_TOTALS_VIEW_SQL = """
+SELECT p.purchase_id, store_id, customer_id, purchase_date,
+       COUNT(i.purchase_id) AS lines, CAST(SUM(product_count) AS BIGINT) AS units,
+       CAST(SUM(product_price * product_count) AS DECIMAL(38,2)) AS amount
+FROM (SELECT DISTINCT * FROM purchases) p LEFT JOIN purchase_items i ON p.purchase_id = i.purchase_id
+GROUP BY p.purchase_id, store_id, customer_id, purchase_date
+"""
+
+
+def top_customers(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` customers who spent most, with their place."""
+    purchases = receipts(spark, data_dir, "customer_id").where("customer_id IS NOT NULL")
+    spent = (read_table(spark, data_dir, "purchase_items").groupBy("purchase_id")
+             .agg(F.sum(F.col("product_price") * F.col("product_count")).cast("decimal(38,2)").alias("amount")))
+    totals = (purchases.join(spent, "purchase_id", "left").groupBy("customer_id")
+              .agg(F.count_distinct("purchase_id").alias("purchases"), F.sum("amount").cast("decimal(38,2)").alias("spent"))
+              .where("spent IS NOT NULL"))
+    best = first_rows(totals, n, [("spent", False), ("customer_id", True)])
+    # Only n rows are left to number and to name.
+    placed = best.withColumn("place", F.row_number().over(Window.orderBy(F.desc("spent"), "customer_id")))
+    names = read_table(spark, data_dir, "customers").select("customer_id", "customer_fname", "customer_lname")
+    return (placed.join(names, "customer_id", "left")
+            .select("place", "customer_id", "customer_fname", "customer_lname", "purchases", "spent").orderBy("place"))
+
+
+TOP_CUSTOMERS_SQL = """
+WITH t AS (
+  SELECT customer_id, COUNT(DISTINCT p.purchase_id) AS purchases,
+         CAST(SUM(product_price * product_count) AS DECIMAL(38,2)) AS spent
+  FROM (SELECT DISTINCT * FROM purchases) p LEFT JOIN purchase_items i ON p.purchase_id = i.purchase_id
+  WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY spent DESC, t.customer_id) AS INTEGER) AS place, t.customer_id,
+       customer_fname, customer_lname, purchases, spent
+FROM t LEFT JOIN customers c ON t.customer_id = c.customer_id WHERE spent IS NOT NULL
+ORDER BY spent DESC, t.customer_id LIMIT 100
+"""
+
+
+def _sold_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold by store and product."""
+    stores = receipts(spark, data_dir, "store_id")
+    lines = (read_table(spark, data_dir, "purchase_items").groupBy("purchase_id", "product_id")
+             .agg(F.sum("product_count").alias("sold")))
+    return lines.join(stores, "purchase_id").groupBy("store_id", "product_id").agg(F.sum("sold").alias("sold"))
+
+
+def deliveries_of_sold_goods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries of products that the receiving store has also sold."""
+    return join_semi(read_table(spark, data_dir, "deliveries"), _sold_pairs(spark, data_dir), ["store_id", "product_id"]) \
+        .select("delivery_id", "store_id", "product_id", "delivery_date", "product_count")
+
+
+DELIVERIES_OF_SOLD_GOODS_SQL = """
+SELECT delivery_id, store_id, product_id, delivery_date, product_count FROM deliveries d
+WHERE EXISTS (SELECT 1 FROM purchases p JOIN purchase_items i ON p.purchase_id = i.purchase_id
+              WHERE p.store_id = d.store_id AND i.product_id = d.product_id)
+"""
+
+
+def store_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goods delivered minus goods sold, by store and product."""
+    delivered = (read_table(spark, data_dir, "deliveries").groupBy("store_id", "product_id")
+                 .agg(F.sum("product_count").alias("delivered"), F.max("delivery_date").alias("last_delivery")))
+    sides = (delivered.select("*", F.lit(None).cast("bigint").alias("sold"))
+             .unionByName(_sold_pairs(spark, data_dir), allowMissingColumns=True))
+    return (sides.groupBy("store_id", "product_id")
+            .agg(F.coalesce(F.sum("delivered"), F.lit(0)).alias("delivered"), F.coalesce(F.sum("sold"), F.lit(0)).alias("sold"),
+                 F.max("last_delivery").alias("last_delivery"))
+            .select("store_id", "product_id", "delivered", "sold", (F.col("delivered") - F.col("sold")).alias("balance"),
+                    "last_delivery"))
+
+
+STORE_STOCK_BALANCE_SQL = """
+WITH s AS (
+  SELECT store_id, product_id, product_count AS delivered, NULL AS sold, delivery_date FROM deliveries
+  UNION ALL
+  SELECT store_id, product_id, NULL, product_count, NULL
+  FROM (SELECT DISTINCT * FROM purchases) p JOIN purchase_items i ON p.purchase_id = i.purchase_id)
+SELECT store_id, product_id, CAST(COALESCE(SUM(delivered), 0) AS BIGINT) AS delivered,
+       CAST(COALESCE(SUM(sold), 0) AS BIGINT) AS sold,
+       CAST(COALESCE(SUM(delivered), 0) - COALESCE(SUM(sold), 0) AS BIGINT) AS balance, MAX(delivery_date) AS last_delivery
+FROM s GROUP BY store_id, product_id
+"""

@@ -36,7 +36,6 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.hashing import hash_key, hashdiff
 from stockroom.operators import vault as v
-from stockroom.operators.relational import spread
 from stockroom.session import work_dir
 from stockroom.sources.storage import append_rows, read_if_exists
 from stockroom.sources.tables import read_table
@@ -52,12 +51,13 @@ TRANSACTION_NUMBER_DIGITS = 24
 # --- raw batches -----------------------------------------------------------------------
 
 def _orders(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    orders = spread(read_table(spark, data_dir, "orders"))
+    """Orders of a batch; without bounds all of them, undated ones too."""
+    orders = read_table(spark, data_dir, "orders")
     if start is not None:
         orders = orders.filter(F.col("o_orderdate") >= F.lit(start).cast("timestamp_ntz"))
     if end is not None:
         orders = orders.filter(F.col("o_orderdate") < F.lit(end).cast("timestamp_ntz"))
-    return orders.filter(F.col("o_orderdate").isNotNull()).select(
+    return orders.select(
         "o_orderkey", "o_custkey", "o_orderstatus",
         F.col("o_totalprice").cast(MONEY).alias("o_totalprice"),
         F.to_date("o_orderdate").alias("o_orderdate"), "o_orderpriority",
@@ -65,7 +65,7 @@ def _orders(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFra
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "lineitem")).select(
+    return read_table(spark, data_dir, "lineitem").select(
         "l_orderkey", "l_partkey", "l_suppkey", "l_linenumber",
         *[F.col(c).cast(MONEY).alias(c) for c in ("l_quantity", "l_extendedprice", "l_discount", "l_tax")],
         "l_returnflag", "l_linestatus", F.to_date("l_shipdate").alias("l_shipdate"))
@@ -109,7 +109,7 @@ def raw_inventory_batch(spark: SparkSession, data_dir: str, start=None, end=None
     are unique, so loaders that need only the pair leave the dimensions out.
     """
     orders = _orders(spark, data_dir, start, end).select("o_orderkey", v.LOAD_DATE)
-    lines = spread(read_table(spark, data_dir, "lineitem")).select(
+    lines = read_table(spark, data_dir, "lineitem").select(
         "l_orderkey", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice")
     pairs = (lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "inner")
              .groupBy("l_partkey", "l_suppkey", v.LOAD_DATE)
@@ -181,11 +181,13 @@ ORDER_KEYS = {
     "link_customer_order_pk": ["o_custkey", "o_orderkey"],
     "link_nation_region_pk": ["c_nationkey", "n_regionkey"],
     "lineitem_pk": ["l_orderkey", "l_linenumber"],
-    "line_order_pk": ["l_orderkey"],
     "part_pk": ["l_partkey"],
     "supplier_pk": ["l_suppkey"],
-    "link_order_lineitem_pk": ["l_orderkey", "l_orderkey", "l_linenumber"],
+    "link_order_lineitem_pk": ["o_orderkey", "l_orderkey", "l_linenumber"],
     "link_inventory_allocation_pk": ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey"],
+    "customer_nation_pk": ["o_custkey", "c_nationkey"],
+    "customer_region_pk": ["o_custkey", "n_regionkey"],
+    "inventory_pk": ["l_partkey", "l_suppkey"],
 }
 INVENTORY_KEYS = {
     "part_pk": ["l_partkey"],
@@ -195,6 +197,8 @@ INVENTORY_KEYS = {
     "link_inventory_pk": ["l_partkey", "l_suppkey"],
     "link_supplier_nation_pk": ["l_suppkey", "s_nationkey"],
     "link_nation_region_pk": ["s_nationkey", "n_regionkey"],
+    "supplier_nation_pk": ["l_suppkey", "s_nationkey"],
+    "supplier_region_pk": ["l_suppkey", "n_regionkey"],
 }
 
 
@@ -287,7 +291,7 @@ LINKS = {
         ("OK", {"link_customer_order_pk": "link_customer_order_pk", "customer_pk": "customer_pk",
                "order_pk": "order_pk"})]),
     "link_order_lineitem": LinkSpec("link_order_lineitem_pk", ["order_pk", "lineitem_pk"], [
-        ("L", {"link_order_lineitem_pk": "link_order_lineitem_pk", "order_pk": "line_order_pk",
+        ("L", {"link_order_lineitem_pk": "link_order_lineitem_pk", "order_pk": "order_pk",
                "lineitem_pk": "lineitem_pk"})]),
     "link_inventory": LinkSpec("link_inventory_pk", ["part_pk", "supplier_pk"], [
         ("IK", {"link_inventory_pk": "link_inventory_pk", "part_pk": "part_pk", "supplier_pk": "supplier_pk"})]),

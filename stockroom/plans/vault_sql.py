@@ -80,7 +80,7 @@ _STAGE_KEYS = {
     },
     "L": {
         "customer_pk": ["o_custkey"], "lineitem_pk": ["l_orderkey", "l_linenumber"],
-        "line_order_pk": ["l_orderkey"], "part_pk": ["l_partkey"], "supplier_pk": ["l_suppkey"],
+        "order_pk": ["l_orderkey"], "part_pk": ["l_partkey"], "supplier_pk": ["l_suppkey"],
         "link_order_lineitem_pk": ["l_orderkey", "l_orderkey", "l_linenumber"],
         "link_inventory_allocation_pk": ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey"],
     },
@@ -162,7 +162,7 @@ SELECT o_orderkey AS order_id, o_custkey AS customer_id, CAST(o_orderdate AS DAT
          AS transaction_number,
        CAST(o_totalprice AS DECIMAL(15,2)) AS amount,
        CASE WHEN ((o_orderkey % 2) + 2) % 2 = 0 THEN 'DR' ELSE 'CR' END AS type
-FROM orders WHERE o_orderdate IS NOT NULL
+FROM orders
 """
 
 VAULT_RAW_TRANSACTIONS_SQL = f"""
@@ -182,7 +182,7 @@ WITH t AS (
   FROM ({RAW_TRANSACTIONS_SQL}))
 SELECT transaction_pk, customer_pk, order_pk, transaction_number, transaction_date, type, amount,
        effective_from, load_date, record_source
-FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY transaction_pk ORDER BY load_date, order_id) AS rn
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY transaction_pk ORDER BY load_date NULLS LAST, order_id) AS rn
       FROM t WHERE transaction_pk IS NOT NULL) WHERE rn = 1
 """
 

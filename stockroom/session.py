@@ -77,7 +77,3 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     if fresh:
         path = f"{path}/run-{uuid.uuid4().hex[:12]}"
     return path
-
-
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone", "UTC")

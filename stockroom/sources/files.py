@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from stockroom.operators.layout import stored_bytes
+from stockroom.session import work_dir
 
 
 def as_schema(schema: StructType | str) -> StructType:
@@ -29,10 +30,14 @@ def csv_typed_load(spark: SparkSession, path: str, schema: StructType | str, sep
 
     Header names (which may hold spaces) are skipped and the declared column
     names are used instead. An empty field is NULL. Any line that does not
-    fit the types fails the whole load.
+    fit the types fails the whole load: every column is parsed once, into a
+    typed table, which is returned.
     """
-    return (spark.read.schema(as_schema(schema)).option("header", header).option("sep", sep)
+    rows = (spark.read.schema(as_schema(schema)).option("header", header).option("sep", sep)
             .option("mode", "FAILFAST").option("enforceSchema", True).csv(path))
+    typed = work_dir(spark, "typed-load")
+    rows.write.parquet(typed)
+    return spark.read.schema(rows.schema).parquet(typed)
 
 
 def tbl_load(spark: SparkSession, path: str, schema: StructType | str, sep: str = "|") -> DataFrame:
@@ -53,8 +58,8 @@ def csv_scan(spark: SparkSession, path: str, header: bool = True, sep: str = ","
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False, header: bool = True) -> None:
-    """Write a CSV report with header; ``single_file`` collapses it to one file (small reports only)."""
-    out = df.coalesce(1) if single_file else df
+    """Write a CSV report with header; ``single_file`` gathers it in one file (small reports only)."""
+    out = df.repartition(1) if single_file else df
     (out.write.option("header", header)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
@@ -111,9 +116,9 @@ def partitioned_sink(df: DataFrame, path: str, cols: Sequence[str]) -> None:
     """One directory per distinct value of ``cols`` (NULL in the default directory).
 
     Rows of one value are brought together first, so each directory gets few
-    files. Note that an empty string is stored in the default directory too.
+    files; a value with very many rows is split over several tasks. Note that an empty string is stored in the default directory too.
     """
-    df.repartition(*cols).write.partitionBy(*cols).parquet(path)
+    df.hint("rebalance", *cols).write.partitionBy(*cols).parquet(path)
 
 
 def partitioned_scan(spark: SparkSession, path: str, schema: StructType, predicate) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockroom.session import work_dir
 from stockroom.sources.storage import append_rows, read_if_exists
 
 # monotonically_increasing_id puts the partition number above bit 33 and the
@@ -23,9 +24,14 @@ _ROW_BITS = 33
 
 
 def number_rows(df: DataFrame, start: int | F.Column, name: str) -> DataFrame:
-    """Add ``name`` = ``start`` + 0, 1, 2, ... with no gaps, without a global sort."""
-    mid = F.monotonically_increasing_id()
-    tagged = df.withColumn("__mid", mid).withColumn("__part", F.shiftright("__mid", _ROW_BITS)) \
+    """Add ``name`` = ``start`` + 0, 1, 2, ... with no gaps, without a global sort.
+
+    The rows are written with their partition and position first: computed
+    twice, a shuffled input may be cut into other partitions the second time.
+    """
+    placed = work_dir(df.sparkSession, "numbered-rows")
+    df.withColumn("__mid", F.monotonically_increasing_id()).write.parquet(placed)
+    tagged = df.sparkSession.read.parquet(placed).withColumn("__part", F.shiftright("__mid", _ROW_BITS)) \
         .withColumn("__pos", F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(

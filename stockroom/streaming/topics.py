@@ -47,8 +47,11 @@ def as_records(df: DataFrame) -> DataFrame:
 
 def publish_file_topic(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE,
                        mode: str = "append") -> None:
-    """Append records to a file topic, at most ``records_per_file`` per file, in offset order per file."""
-    ordered = as_records(records).repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
+    """Append records to a file topic, at most ``records_per_file`` per file, in offset order per file.
+
+    Records are dealt out by ranges of offsets, so one busy partition is written by several tasks.
+    """
+    ordered = as_records(records).repartitionByRange(*RECORD_ID).sortWithinPartitions(*RECORD_ID)
     ordered.write.mode(mode).option("maxRecordsPerFile", records_per_file).parquet(path)
 
 
@@ -80,20 +83,15 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str =
             .option("maxOffsetsPerTrigger", max_offsets_per_trigger).load())
 
 
-def once_per_record(stream: DataFrame, delay: str = "1 day") -> DataFrame:
+def once_per_record(stream: DataFrame) -> DataFrame:
     """Drop repeated copies of a record (same topic, partition and offset).
 
-    Copies carry the same record timestamp, so keeping record ids in state
-    for ``delay`` of event time is enough; state older than that is dropped,
-    which keeps it bounded however long the stream runs.
+    There is no watermark: one would discard every record of a partition
+    that lags behind the others, not only copies. The ids seen stay in the
+    state store on disk, some twenty bytes each.
     """
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+    return stream.dropDuplicates(RECORD_ID)
 
 
 def topic_messages(records: DataFrame, topic: str) -> DataFrame:
     return records.filter(F.col("topic") == F.lit(topic))
-
-
-def json_message(*cols, name: str = "value") -> F.Column:
-    """UTF-8 JSON bytes of the given columns as one object (NULL fields omitted)."""
-    return F.to_json(F.struct(*cols)).cast("binary").alias(name)

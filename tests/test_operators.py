@@ -44,19 +44,23 @@ def test_outer_reduced_equals_right_join(spark):
     assert got == want
 
 
-def test_join_broadcast_bounded_and_unbounded(spark):
-    fact = spark.range(100).withColumn("k", F.col("id") % 3)
-    dim = spark.createDataFrame([(0, "a"), (1, "b")], "k long, name string")
-    assert rel.join_broadcast(fact, dim, "k", max_rows=1).count() == 67
-    assert rel.join_broadcast(fact, dim, "k").count() == 67
-
-
 def test_number_rows_is_one_consecutive_block(spark):
     df = spark.range(0, 1000, numPartitions=7).filter(F.col("id") % 3 != 0)
     ids = sorted(r[0] for r in number_rows(df, 101, "n").select("n").collect())
     assert ids == list(range(101, 101 + len(ids)))
 
 
+def test_number_rows_keeps_every_row_of_a_shuffled_input(spark):
+    df = spark.range(400_000).withColumn("k", F.col("id") % 3).repartition("k")
+    row = number_rows(df, 1, "n").agg(F.min("n"), F.max("n"), F.count_distinct("n")).first()
+    assert tuple(row) == (1, 400_000, 400_000)
+
+
+def test_uniqueness_of_repeated_ids_is_zero(spark):
+    twice = spark.createDataFrame([(1,), (1,), (2,), (2,)], "id long")
+    assert q.uniqueness(["id"]).frame(twice).first()[0] == 0
+
+
 def test_quality_checks_pass_and_fail(spark):
     good = spark.createDataFrame([(1, 5, "male"), (2, 7, None)], "id long, age int, sex string")
     bad = spark.createDataFrame([(1, -5, "F"), (1, 170, "male"), (None, None, "female")],

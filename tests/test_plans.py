@@ -73,12 +73,3 @@ def test_hub_keys_are_reduced_before_hashing(spark, small_dir):
     # Lines below the partial aggregate are closer to the scan: no hashing there.
     assert not any("md5" in line.lower() for line in tree[partial[0]:])
     assert any("md5" in line.lower() for line in tree[:partial[0]])
-
-
-def test_spread_only_when_splits_are_few(spark):
-    from stockroom.operators.relational import spread
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(0, 100, numPartitions=1)
-    many = spark.range(0, 100, numPartitions=cores * 2)
-    assert spread(few).rdd.getNumPartitions() == cores
-    assert spread(many).rdd.getNumPartitions() == cores * 2

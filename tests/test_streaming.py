@@ -87,3 +87,19 @@ def test_device_points_and_dynamic_feed(spark, scratch):
     got = {r["offset"]: r for r in streams.feed_dynamic_decode(spark, topic, f"{scratch}/f").collect()}
     assert got[10]["model_name"] == "m" and got[10]["tags"] is None
     assert got[11]["tags"] == [] and got[11]["seq"] == 3 and got[11]["created_at"] == dt.datetime(2024, 3, 1, 6)
+
+
+def test_a_partition_that_lags_behind_loses_nothing(spark, scratch):
+    """Made-up trips: the second partition is ten days behind and published last, with every record twice."""
+    from stockroom.streaming.topics import RECORD_SCHEMA, publish_file_topic
+
+    def publish(partition: int, day: int) -> None:
+        rows = [(None, b'{"vendor_id": 1, "payment_type": 1, "tpep_pickup_datetime": "2024-03-05T10:00:00.000Z"}', "taxi",
+                 partition, n, dt.datetime(2024, 3, day, 12, n % 60), 0) for n in range(240)] * 2
+        publish_file_topic(spark.createDataFrame(rows, RECORD_SCHEMA), f"{scratch}/topic")
+
+    publish(0, 20)
+    assert streams.taxi_trips_landing(spark, f"{scratch}/topic", f"{scratch}/out").count() == 240
+    publish(1, 10)
+    assert streams.taxi_trips_landing(spark, f"{scratch}/topic", f"{scratch}/out").count() == 480
+    assert streams.taxi_daily_payment_counts(spark, f"{scratch}/topic", f"{scratch}/counts").first()["cnt"] == 480

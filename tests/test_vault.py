@@ -56,13 +56,26 @@ def test_satellite_versions_and_stored_rows(spark):
 
 def test_hub_prefers_earliest_date_then_first_source(spark):
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
-    schema = "pk string, key long, load_date date, record_source string, __source_rank int"
-    o = spark.createDataFrame([("p1", 1, d2, "O", 0), ("p2", 2, d1, "O", 0)], schema)
-    i = spark.createDataFrame([("p1", 1, d2, "I", 1), ("p2", 2, d2, "I", 1), ("p3", 3, d1, "I", 1)], schema)
-    got = {r["pk"]: r["record_source"] for r in v.load_hub([o, i], "pk", ["key"]).collect()}
-    assert got == {"p1": "O", "p2": "O", "p3": "I"}
-    stored = spark.createDataFrame([("p3", 3, d1, "I")], "pk string, key long, load_date date, record_source string")
-    assert {r["pk"] for r in v.load_hub([o, i], "pk", ["key"], stored).collect()} == {"p1", "p2"}
+    schema = "key long, load_date date"
+    orders = ("O", spark.createDataFrame([(1, d2), (2, d1)], schema))
+    others = [(f"I{n}", spark.createDataFrame([(1, d2), (2, d2), (3, d1)], schema)) for n in range(9)]
+    outputs = {"pk": F.col("key").cast("string"), "key": F.col("key")}
+    got = v.load_keyed([orders, *others], ["key"], "pk", outputs, ["pk"]).collect()
+    assert {r["pk"]: (r["record_source"], r["load_date"]) for r in got} == {"1": ("O", d2), "2": ("O", d1), "3": ("I0", d1)}
+    stored = spark.createDataFrame([("3",)], "pk string")
+    assert {r["pk"] for r in v.load_keyed([orders, *others], ["key"], "pk", outputs, ["pk"], stored).collect()} == {"1", "2"}
+
+
+def test_every_order_has_a_transaction(spark, odd_dir):
+    orders = spark.read.parquet(f"{odd_dir}/orders.parquet").count()
+    assert vault.vault_raw_transactions(spark, odd_dir).count() == orders
+
+
+def test_stages_have_all_hash_keys(spark, small_dir):
+    for stage, keys in ((vault.vault_stage_orders, 15), (vault.vault_stage_inventory, 9)):
+        columns = stage(spark, small_dir).columns
+        assert len([c for c in columns if c.endswith("_pk")]) == keys
+        assert len([c for c in columns if c.endswith("hashdiff")]) == 5
 
 
 def test_transaction_numbers(spark, small_dir):
