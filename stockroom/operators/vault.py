@@ -26,7 +26,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from stockroom.functions.hashing import hash_key
 from stockroom.operators.relational import pick_per_key
 
 LOAD_DATE = "load_date"
@@ -41,11 +43,6 @@ def stage(df: DataFrame, derived: Mapping[str, Column] | None = None,
     return out.withColumns(dict(hashed)) if hashed else out
 
 
-def with_source(df: DataFrame, record_source: str, rank: int) -> DataFrame:
-    """Tag a staged batch with its record source and its position in a source list."""
-    return df.withColumn(RECORD_SOURCE, F.lit(record_source)).withColumn(SOURCE_RANK, F.lit(rank))
-
-
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -88,11 +85,14 @@ def load_keyed(sources: Sequence[tuple[str, DataFrame]], parts: Sequence[str], p
     or parent hash keys) from the parts; rows where a ``required`` output is
     NULL are skipped. One row per ``pk`` is kept (earliest load date, then
     source, then smallest values) and keys already stored are removed.
+    Different integer parts never share a hash key, so only parts of other
+    types, which are trimmed and upper-cased for it, are reduced again.
     """
     first = first_seen(sources, parts)
     rows = first.select(*[expr.alias(name) for name, expr in outputs.items()],
                         LOAD_DATE, RECORD_SOURCE, SOURCE_RANK).filter(_not_null(list(required)))
-    picked = _first_per_key(rows, pk, [LOAD_DATE, SOURCE_RANK])
+    exact = all(isinstance(first.schema[p].dataType, IntegralType) for p in parts)
+    picked = rows if exact else _first_per_key(rows, pk, [LOAD_DATE, SOURCE_RANK])
     if existing is not None:
         picked = picked.join(existing.select(pk), pk, "left_anti")
     return picked.select(*outputs, LOAD_DATE, RECORD_SOURCE)
@@ -100,12 +100,21 @@ def load_keyed(sources: Sequence[tuple[str, DataFrame]], parts: Sequence[str], p
 
 def load_satellite(batch: DataFrame, pk: str, hashdiff: str, payload: Sequence[str],
                    effective_from: str = "effective_from",
-                   existing: DataFrame | None = None) -> DataFrame:
-    """New satellite versions ``(pk, hashdiff, *payload, effective_from, load_date, record_source)``."""
-    out_cols = [pk, hashdiff, *payload, effective_from, LOAD_DATE, RECORD_SOURCE]
-    rows = batch.select(*out_cols).filter(_not_null([pk, LOAD_DATE]))
+                   existing: DataFrame | None = None, parts: Sequence[str] = ()) -> DataFrame:
+    """New satellite versions ``(pk, hashdiff, *payload, effective_from, load_date, record_source)``.
+
+    With ``parts``, the integer business-key columns that ``pk`` is the hash
+    of, rows are reduced and compared by these and hashed last. Rows that a
+    join has just brought together by such a column then stay where they are.
+    """
+    keys = list(parts) or [pk]
+    kept = [hashdiff, *payload, effective_from, LOAD_DATE, RECORD_SOURCE]
+    rows = batch.select(*keys, *kept).filter(F.col(LOAD_DATE).isNotNull())
     # One row per key and load date; the lowest hashdiff wins a conflict.
-    rows = pick_per_key(rows, [pk, LOAD_DATE], [F.col(hashdiff)])
+    rows = pick_per_key(rows, [*keys, LOAD_DATE], [F.col(hashdiff)])
+    if parts:
+        rows = rows.withColumn(pk, hash_key(*parts))
+    rows = rows.filter(F.col(pk).isNotNull())
     stored_hd = F.lit(None).cast("string")
     if existing is not None:
         latest = pick_per_key(existing.select(pk, LOAD_DATE, hashdiff), [pk], [F.col(LOAD_DATE)], latest=True)
@@ -113,9 +122,10 @@ def load_satellite(batch: DataFrame, pk: str, hashdiff: str, payload: Sequence[s
         rows = rows.join(latest, pk, "left").filter(
             F.col("__stored_ld").isNull() | (F.col(LOAD_DATE) > F.col("__stored_ld")))
         stored_hd = F.col("__stored_hd")
-    previous = F.coalesce(F.lag(hashdiff).over(Window.partitionBy(pk).orderBy(LOAD_DATE)), stored_hd)
+        keys = [pk]
+    previous = F.coalesce(F.lag(hashdiff).over(Window.partitionBy(*keys).orderBy(LOAD_DATE)), stored_hd)
     changed = previous.isNull() | (previous != F.col(hashdiff))
-    return rows.withColumn("__keep", changed).filter("__keep").select(*out_cols)
+    return rows.withColumn("__keep", changed).filter("__keep").select(pk, *kept)
 
 
 def load_t_link(batch: DataFrame, pk: str, columns: Sequence[str], tie_breakers: Sequence[str] = (),

@@ -77,56 +77,69 @@ def _nation_region(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return F.broadcast(nation), F.broadcast(region)
 
 
-def raw_orders_batch(spark: SparkSession, data_dir: str, start=None, end=None,
-                     with_lines: bool = True, with_customer: bool = True, lines_join: str = "left") -> DataFrame:
+def raw_orders_batch(spark: SparkSession, data_dir: str, start=None, end=None, with_lines: bool = True,
+                     dimensions: Sequence[str] = ("customer", "nation", "region"),
+                     lines_join: str = "left") -> DataFrame:
     """Orders of the batch with customer, nation, region and (optionally) their lines.
 
     Orders without lines keep one row with NULL line columns. The customer
     side is joined at order level first, so the larger line-level result is
-    shuffled once, on the order key. Loaders that use no customer column
-    pass ``with_customer=False``: the customer key is unique, so the left
-    join never changes the rows and can be left out.
+    shuffled once, on the order key. Loaders name only the ``dimensions``
+    whose columns they use.
     """
     out = _orders(spark, data_dir, start, end)
-    if with_customer:
-        nation, region = _nation_region(spark, data_dir)
+    nation, region = _nation_region(spark, data_dir)
+    if "customer" in dimensions:
         customer = read_table(spark, data_dir, "customer").select(
             "c_custkey", "c_name", "c_nationkey", F.col("c_acctbal").cast(MONEY).alias("c_acctbal"), "c_mktsegment")
-        out = (out.join(customer, F.col("o_custkey") == F.col("c_custkey"), "left")
-               .join(nation, F.col("c_nationkey") == F.col("n_nationkey"), "left")
-               .join(region, F.col("n_regionkey") == F.col("r_regionkey"), "left"))
+        out = out.join(customer, F.col("o_custkey") == F.col("c_custkey"), "left")
+    if "nation" in dimensions:
+        out = out.join(nation, F.col("c_nationkey") == F.col("n_nationkey"), "left")
+    if "region" in dimensions:
+        out = out.join(region, F.col("n_regionkey") == F.col("r_regionkey"), "left")
     if with_lines:
         out = out.join(_lines(spark, data_dir), F.col("l_orderkey") == F.col("o_orderkey"), lines_join)
     return out
 
 
-def raw_inventory_batch(spark: SparkSession, data_dir: str, start=None, end=None,
-                        with_dimensions: bool = True) -> DataFrame:
-    """Distinct (part, supplier, order date) of the batch's lines with part, supplier, nation, region.
-
-    Reduced by a partially aggregated group-by before the dimension joins, so
-    a popular part-supplier pair is one row per day. Part and supplier keys
-    are unique, so loaders that need only the pair leave the dimensions out.
-    """
+def _dated_lines(spark: SparkSession, data_dir: str, start, end) -> DataFrame:
+    """Part, supplier, quantity and price of the batch's lines with the date of their order."""
     orders = _orders(spark, data_dir, start, end).select("o_orderkey", v.LOAD_DATE)
     lines = read_table(spark, data_dir, "lineitem").select(
         "l_orderkey", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice")
-    pairs = (lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "inner")
-             .groupBy("l_partkey", "l_suppkey", v.LOAD_DATE)
-             .agg(F.sum("l_quantity").cast(MONEY).alias("availqty"),
-                  F.min("l_extendedprice").cast(MONEY).alias("supplycost")))
-    if not with_dimensions:
-        return pairs
-    nation, region = _nation_region(spark, data_dir)
+    return lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "inner")
+
+
+def _inventory_pairs(lines: DataFrame) -> DataFrame:
+    """Distinct (part, supplier, order date): a popular pair is one row per day."""
+    return (lines.groupBy("l_partkey", "l_suppkey", v.LOAD_DATE)
+            .agg(F.sum("l_quantity").cast(MONEY).alias("availqty"),
+                 F.min("l_extendedprice").cast(MONEY).alias("supplycost")))
+
+
+def _with_part(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     part = read_table(spark, data_dir, "part").select(
         "p_partkey", "p_name", "p_brand", "p_type", "p_size", F.col("p_retailprice").cast(MONEY).alias("p_retailprice"))
+    return rows.join(part, F.col("p_partkey") == F.col("l_partkey"), "left")
+
+
+def _with_supplier(spark: SparkSession, data_dir: str, rows: DataFrame,
+                   dimensions: Sequence[str] = ("nation", "region")) -> DataFrame:
     supplier = read_table(spark, data_dir, "supplier").select(
         "s_suppkey", "s_name", "s_nationkey", F.col("s_acctbal").cast(MONEY).alias("s_acctbal"))
-    return (pairs
-            .join(part, F.col("p_partkey") == F.col("l_partkey"), "left")
-            .join(supplier, F.col("s_suppkey") == F.col("l_suppkey"), "left")
-            .join(nation, F.col("s_nationkey") == F.col("n_nationkey"), "left")
-            .join(region, F.col("n_regionkey") == F.col("r_regionkey"), "left"))
+    nation, region = _nation_region(spark, data_dir)
+    out = rows.join(supplier, F.col("s_suppkey") == F.col("l_suppkey"), "left")
+    if "nation" in dimensions:
+        out = out.join(nation, F.col("s_nationkey") == F.col("n_nationkey"), "left")
+    if "region" in dimensions:
+        out = out.join(region, F.col("n_regionkey") == F.col("r_regionkey"), "left")
+    return out
+
+
+def raw_inventory_batch(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Distinct (part, supplier, order date) of the batch's lines with part, supplier, nation, region."""
+    pairs = _inventory_pairs(_dated_lines(spark, data_dir, start, end))
+    return _with_supplier(spark, data_dir, _with_part(spark, data_dir, pairs))
 
 
 def raw_transactions_batch(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -235,9 +248,18 @@ def stage_transactions_batch(raw: DataFrame) -> DataFrame:
 
 
 # --- entity declarations ---------------------------------------------------------------
-# Stage kinds: "O" orders with customer, nation and region; "OK" orders alone; "L" order
-# lines with their order; "I" inventory with part, supplier, nation and region; "IK" the
-# inventory pairs alone; "T" transactions.
+# Stage kinds, so that a loader joins only what it stores:
+#   O    orders; OC with their customer, OCN also its nation, OCNR also its region
+#   L    order lines with their order
+#   I    (part, supplier, order date) of the ordered lines
+#   P    (part, order date) with the part
+#   S    (supplier, order date) with the supplier; SN also its nation, SNR also its region
+#   T    transactions
+
+#: Tables loaded together share the widest stage of a kind instead of one each.
+SHARED_STAGE = {"O": "OCNR", "OC": "OCNR", "OCN": "OCNR", "S": "SNR", "SN": "SNR"}
+DIMENSIONS = {"C": "customer", "N": "nation", "R": "region"}
+
 
 @dataclass(frozen=True)
 class HubSpec:
@@ -261,74 +283,74 @@ class SatSpec:
     payload: Sequence[tuple[str, str]]  # (output column, type)
 
 
+# The inventory holds the parts and suppliers of the same lines on the same dates as the
+# orders, which come first, so hub_part and hub_supplier read the order lines alone.
 HUBS = {
     "hub_customer": HubSpec("customer_pk", [("customerkey", "bigint")],
-                            [("OK", {"customer_pk": "customer_pk", "customerkey": "o_custkey"})]),
+                            [("O", {"customer_pk": "customer_pk", "customerkey": "o_custkey"})]),
     "hub_order": HubSpec("order_pk", [("orderkey", "bigint")],
-                         [("OK", {"order_pk": "order_pk", "orderkey": "o_orderkey"})]),
+                         [("O", {"order_pk": "order_pk", "orderkey": "o_orderkey"})]),
     "hub_lineitem": HubSpec("lineitem_pk", [("orderkey", "bigint"), ("linenumber", "int")],
                             [("L", {"lineitem_pk": "lineitem_pk", "orderkey": "l_orderkey",
                                     "linenumber": "l_linenumber"})]),
     "hub_part": HubSpec("part_pk", [("partkey", "bigint")],
-                        [("L", {"part_pk": "part_pk", "partkey": "l_partkey"}),
-                         ("IK", {"part_pk": "part_pk", "partkey": "l_partkey"})]),
+                        [("L", {"part_pk": "part_pk", "partkey": "l_partkey"})]),
     "hub_supplier": HubSpec("supplier_pk", [("supplierkey", "bigint")],
-                            [("L", {"supplier_pk": "supplier_pk", "supplierkey": "l_suppkey"}),
-                             ("IK", {"supplier_pk": "supplier_pk", "supplierkey": "l_suppkey"})]),
+                            [("L", {"supplier_pk": "supplier_pk", "supplierkey": "l_suppkey"})]),
     "hub_nation": HubSpec("nation_pk", [("nation_key", "int")],
-                          [("O", {"nation_pk": "nation_pk", "nation_key": "c_nationkey"}),
-                           ("I", {"nation_pk": "nation_pk", "nation_key": "s_nationkey"})]),
+                          [("OC", {"nation_pk": "nation_pk", "nation_key": "c_nationkey"}),
+                           ("S", {"nation_pk": "nation_pk", "nation_key": "s_nationkey"})]),
     "hub_region": HubSpec("region_pk", [("region_key", "int")],
-                          [("O", {"region_pk": "region_pk", "region_key": "n_regionkey"}),
-                           ("I", {"region_pk": "region_pk", "region_key": "n_regionkey"})]),
+                          [("OCN", {"region_pk": "region_pk", "region_key": "n_regionkey"}),
+                           ("SN", {"region_pk": "region_pk", "region_key": "n_regionkey"})]),
 }
 
 LINKS = {
     "link_customer_nation": LinkSpec("link_customer_nation_pk", ["customer_pk", "nation_pk"], [
-        ("O", {"link_customer_nation_pk": "link_customer_nation_pk", "customer_pk": "customer_pk",
-               "nation_pk": "nation_pk"})]),
+        ("OC", {"link_customer_nation_pk": "link_customer_nation_pk", "customer_pk": "customer_pk",
+                "nation_pk": "nation_pk"})]),
     "link_customer_order": LinkSpec("link_customer_order_pk", ["customer_pk", "order_pk"], [
-        ("OK", {"link_customer_order_pk": "link_customer_order_pk", "customer_pk": "customer_pk",
+        ("O", {"link_customer_order_pk": "link_customer_order_pk", "customer_pk": "customer_pk",
                "order_pk": "order_pk"})]),
     "link_order_lineitem": LinkSpec("link_order_lineitem_pk", ["order_pk", "lineitem_pk"], [
         ("L", {"link_order_lineitem_pk": "link_order_lineitem_pk", "order_pk": "order_pk",
                "lineitem_pk": "lineitem_pk"})]),
     "link_inventory": LinkSpec("link_inventory_pk", ["part_pk", "supplier_pk"], [
-        ("IK", {"link_inventory_pk": "link_inventory_pk", "part_pk": "part_pk", "supplier_pk": "supplier_pk"})]),
+        ("I", {"link_inventory_pk": "link_inventory_pk", "part_pk": "part_pk", "supplier_pk": "supplier_pk"})]),
     "link_inventory_allocation": LinkSpec(
         "link_inventory_allocation_pk", ["part_pk", "supplier_pk", "lineitem_pk"], [
             ("L", {"link_inventory_allocation_pk": "link_inventory_allocation_pk", "part_pk": "part_pk",
                    "supplier_pk": "supplier_pk", "lineitem_pk": "lineitem_pk"})]),
     "link_supplier_nation": LinkSpec("link_supplier_nation_pk", ["supplier_pk", "nation_pk"], [
-        ("I", {"link_supplier_nation_pk": "link_supplier_nation_pk", "supplier_pk": "supplier_pk",
+        ("S", {"link_supplier_nation_pk": "link_supplier_nation_pk", "supplier_pk": "supplier_pk",
                "nation_pk": "nation_pk"})]),
     "link_nation_region": LinkSpec("link_nation_region_pk", ["nation_pk", "region_pk"], [
-        ("O", {"link_nation_region_pk": "link_nation_region_pk", "nation_pk": "nation_pk",
-               "region_pk": "region_pk"}),
-        ("I", {"link_nation_region_pk": "link_nation_region_pk", "nation_pk": "nation_pk",
-               "region_pk": "region_pk"})]),
+        ("OCN", {"link_nation_region_pk": "link_nation_region_pk", "nation_pk": "nation_pk",
+                 "region_pk": "region_pk"}),
+        ("SN", {"link_nation_region_pk": "link_nation_region_pk", "nation_pk": "nation_pk",
+                "region_pk": "region_pk"})]),
 }
 
 SATELLITES = {
-    "sat_customer": SatSpec("O", "customer_pk", "customer_hashdiff",
+    "sat_customer": SatSpec("OC", "customer_pk", "customer_hashdiff",
                             [("c_name", "string"), ("c_acctbal", MONEY), ("c_mktsegment", "string")]),
-    "sat_customer_nation": SatSpec("O", "customer_pk", "customer_nation_hashdiff", [("n_name", "string")]),
-    "sat_customer_region": SatSpec("O", "customer_pk", "customer_region_hashdiff", [("r_name", "string")]),
-    "sat_order": SatSpec("OK", "order_pk", "order_hashdiff",
+    "sat_customer_nation": SatSpec("OCN", "customer_pk", "customer_nation_hashdiff", [("n_name", "string")]),
+    "sat_customer_region": SatSpec("OCNR", "customer_pk", "customer_region_hashdiff", [("r_name", "string")]),
+    "sat_order": SatSpec("O", "order_pk", "order_hashdiff",
                          [("o_orderstatus", "string"), ("o_totalprice", MONEY), ("o_orderdate", "date"),
                           ("o_orderpriority", "string")]),
     "sat_lineitem": SatSpec("L", "lineitem_pk", "lineitem_hashdiff",
                             [("l_shipdate", "date"), ("l_discount", MONEY), ("l_extendedprice", MONEY),
                              ("l_quantity", MONEY), ("l_tax", MONEY), ("l_returnflag", "string"),
                              ("l_linestatus", "string")]),
-    "sat_inventory": SatSpec("IK", "link_inventory_pk", "inventory_hashdiff",
+    "sat_inventory": SatSpec("I", "link_inventory_pk", "inventory_hashdiff",
                              [("availqty", MONEY), ("supplycost", MONEY)]),
-    "sat_part": SatSpec("I", "part_pk", "part_hashdiff",
+    "sat_part": SatSpec("P", "part_pk", "part_hashdiff",
                         [("p_name", "string"), ("p_brand", "string"), ("p_type", "string"), ("p_size", "int"),
                          ("p_retailprice", MONEY)]),
-    "sat_supplier": SatSpec("I", "supplier_pk", "supplier_hashdiff", [("s_name", "string"), ("s_acctbal", MONEY)]),
-    "sat_supplier_nation": SatSpec("I", "supplier_pk", "supplier_nation_hashdiff", [("n_name", "string")]),
-    "sat_supplier_region": SatSpec("I", "supplier_pk", "supplier_region_hashdiff", [("r_name", "string")]),
+    "sat_supplier": SatSpec("S", "supplier_pk", "supplier_hashdiff", [("s_name", "string"), ("s_acctbal", MONEY)]),
+    "sat_supplier_nation": SatSpec("SN", "supplier_pk", "supplier_nation_hashdiff", [("n_name", "string")]),
+    "sat_supplier_region": SatSpec("SNR", "supplier_pk", "supplier_region_hashdiff", [("r_name", "string")]),
 }
 
 T_LINKS = {"t_link_transactions": None}
@@ -360,21 +382,30 @@ class Stages:
         self.persist_to = persist_to
         self._cache: dict[str, DataFrame] = {}
 
+    def _inventory_days(self, key: str) -> DataFrame:
+        """Distinct (``key``, order date); from the written inventory pairs where there are any."""
+        rows = (self.get("I") if self.persist_to
+                else _dated_lines(self.spark, self.data_dir, self.start, self.end))
+        return rows.select(key, v.LOAD_DATE).distinct()
+
     def _build(self, kind: str) -> DataFrame:
         s, d, a, b = self.spark, self.data_dir, self.start, self.end
-        if kind == "O":
-            return stage_orders_batch(raw_orders_batch(s, d, a, b, with_lines=False))
-        if kind == "OK":
-            return stage_orders_batch(raw_orders_batch(s, d, a, b, with_lines=False, with_customer=False))
+        dimensions = [DIMENSIONS[letter] for letter in kind[1:]]
+        if kind[0] == "O":
+            return stage_orders_batch(raw_orders_batch(s, d, a, b, with_lines=False, dimensions=dimensions))
         if kind == "L":
-            return stage_orders_batch(raw_orders_batch(s, d, a, b, with_customer=False, lines_join="inner"))
+            return stage_orders_batch(raw_orders_batch(s, d, a, b, dimensions=(), lines_join="inner"))
         if kind == "I":
-            return stage_inventory_batch(raw_inventory_batch(s, d, a, b))
-        if kind == "IK":
-            return stage_inventory_batch(raw_inventory_batch(s, d, a, b, with_dimensions=False))
+            return stage_inventory_batch(_inventory_pairs(_dated_lines(s, d, a, b)))
+        if kind == "P":
+            return stage_inventory_batch(_with_part(s, d, self._inventory_days("l_partkey")))
+        if kind[0] == "S":
+            return stage_inventory_batch(_with_supplier(s, d, self._inventory_days("l_suppkey"), dimensions))
         return stage_transactions_batch(raw_transactions_batch(s, d, a, b))
 
     def get(self, kind: str) -> DataFrame:
+        if self.persist_to:
+            kind = SHARED_STAGE.get(kind, kind)
         if kind not in self._cache:
             df = self._build(kind)
             if self.persist_to:
@@ -385,8 +416,12 @@ class Stages:
         return self._cache[kind]
 
 
+def _of_orders(kind: str) -> bool:
+    return kind[0] in "OL"
+
+
 def _keys_of(kind: str) -> dict:
-    return INVENTORY_KEYS if kind in ("I", "IK") else ORDER_KEYS
+    return ORDER_KEYS if _of_orders(kind) else INVENTORY_KEYS
 
 
 def _part_sources(stages: Stages, pk: str, sources) -> tuple[list, list[str]]:
@@ -395,7 +430,7 @@ def _part_sources(stages: Stages, pk: str, sources) -> tuple[list, list[str]]:
     for kind, mapping in sources:
         raw = _keys_of(kind)[mapping[pk]]
         df = stages.get(kind).select(*[F.col(c).alias(f"__p{j}") for j, c in enumerate(raw)], v.LOAD_DATE)
-        out.append((ORDERS_SOURCE if kind in ("O", "OK", "L") else INVENTORY_SOURCE, df))
+        out.append((ORDERS_SOURCE if _of_orders(kind) else INVENTORY_SOURCE, df))
     return out, [f"__p{j}" for j in range(len(raw))]
 
 
@@ -428,11 +463,13 @@ def new_rows(name: str, stages: Stages, existing: DataFrame | None) -> DataFrame
         return v.load_keyed(sources, parts, spec.pk, outputs, [spec.pk, *spec.foreign_keys], existing)
     if name in SATELLITES:
         spec = SATELLITES[name]
+        parts = {f"__p{j}": F.col(c) for j, c in enumerate(_keys_of(spec.kind)[spec.pk])}
         batch = stages.get(spec.kind).select(
-            F.col(spec.pk).alias("pk"), F.col(spec.hashdiff).alias("hashdiff"),
+            *[c.alias(name) for name, c in parts.items()], F.col(spec.hashdiff).alias("hashdiff"),
             *[F.col(c).cast(t).alias(c) for c, t in spec.payload],
             "effective_from", v.LOAD_DATE, v.RECORD_SOURCE)
-        return v.load_satellite(batch, "pk", "hashdiff", [c for c, _ in spec.payload], existing=existing)
+        return v.load_satellite(batch, "pk", "hashdiff", [c for c, _ in spec.payload], existing=existing,
+                                parts=list(parts))
     batch = stages.get("T")
     columns = ["transaction_pk", "customer_pk", "order_pk", "transaction_number", "transaction_date",
                "type", "amount", "effective_from"]

@@ -2,19 +2,12 @@
 
 Each statement recomputes one vault table from the landed order tables in a
 single pass with plain window functions, independently of the incremental
-loaders, and states what a full load must hold.
+loaders and their declarations, and states what a full load must hold.
 """
 
 from __future__ import annotations
 
-from stockroom.plans.vault import (
-    HUBS,
-    INVENTORY_HASHDIFFS,
-    LINE_HASHDIFFS,
-    LINKS,
-    ORDER_HASHDIFFS,
-    SATELLITES,
-)
+from collections.abc import Mapping, Sequence
 
 
 def _part(expr: str, upper: bool = True) -> str:
@@ -70,90 +63,101 @@ i AS (
   LEFT JOIN region r ON n.n_regionkey = r.r_regionkey)
 """
 
-# Hash columns by stage kind, as the loaders stage them.
-_STAGE_KEYS = {
-    "O": {
-        "customer_pk": ["o_custkey"], "order_pk": ["o_orderkey"], "nation_pk": ["c_nationkey"],
-        "region_pk": ["n_regionkey"], "link_customer_nation_pk": ["o_custkey", "c_nationkey"],
-        "link_customer_order_pk": ["o_custkey", "o_orderkey"],
-        "link_nation_region_pk": ["c_nationkey", "n_regionkey"],
-    },
-    "L": {
-        "customer_pk": ["o_custkey"], "lineitem_pk": ["l_orderkey", "l_linenumber"],
-        "order_pk": ["l_orderkey"], "part_pk": ["l_partkey"], "supplier_pk": ["l_suppkey"],
-        "link_order_lineitem_pk": ["l_orderkey", "l_orderkey", "l_linenumber"],
-        "link_inventory_allocation_pk": ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey"],
-    },
-    "I": {
-        "part_pk": ["l_partkey"], "supplier_pk": ["l_suppkey"], "nation_pk": ["s_nationkey"],
-        "region_pk": ["n_regionkey"], "link_inventory_pk": ["l_partkey", "l_suppkey"],
-        "link_supplier_nation_pk": ["l_suppkey", "s_nationkey"],
-        "link_nation_region_pk": ["s_nationkey", "n_regionkey"],
-    },
-}
-_STAGE_DIFFS = {"O": ORDER_HASHDIFFS, "L": {**ORDER_HASHDIFFS, **LINE_HASHDIFFS}, "I": INVENTORY_HASHDIFFS}
-# The loaders' narrower stages read the same rows as the full ones.
-_KIND = {"O": "O", "OK": "O", "L": "L", "I": "I", "IK": "I"}
-_STAGE_TABLE = {"O": "o", "OK": "o", "L": "l", "I": "i", "IK": "i"}
-
-
-def _stage_col(kind: str, col: str) -> str:
-    kind = _KIND[kind]
-    if col in _STAGE_KEYS[kind]:
-        return hash_key_sql(*_STAGE_KEYS[kind][col])
-    if col in _STAGE_DIFFS[kind]:
-        return hashdiff_sql(*_STAGE_DIFFS[kind][col])
-    return col
-
-
-def _first_per_pk(sources: list[str], pk: str, cols: list[str], not_null: list[str]) -> str:
+# In what follows, ``o`` are the orders, ``l`` their lines and ``i`` the inventory.
+
+def _first_per_pk(pk: str, columns: Sequence[str], sources: Sequence[str]) -> str:
     union = "\nUNION ALL\n".join(sources)
-    where = " AND ".join(f"{c} IS NOT NULL" for c in not_null)
     return (f"{STAGE_CTES}, src AS ({union})\n"
-            f"SELECT {', '.join(cols)}, load_date, record_source FROM (\n"
-            f"  SELECT *, ROW_NUMBER() OVER (PARTITION BY {pk} ORDER BY load_date, rnk, {', '.join(cols)}) AS rn\n"
-            f"  FROM src WHERE {where}) WHERE rn = 1")
-
-
-def hub_sql(name: str) -> str:
-    spec = HUBS[name]
-    types = dict(spec.keys)
-    sources = []
-    for kind, mapping in spec.sources:
-        sel = ", ".join(
-            f"CAST({_stage_col(kind, src)} AS {types[out].upper()}) AS {out}" if out in types
-            else f"{_stage_col(kind, src)} AS {out}" for out, src in mapping.items())
-        sources.append(f"SELECT {sel}, load_date, record_source, rnk FROM {_STAGE_TABLE[kind]}")
-    cols = [spec.pk, *[k for k, _ in spec.keys]]
-    return _first_per_pk(sources, spec.pk, cols, [spec.pk])
-
-
-def link_sql(name: str) -> str:
-    spec = LINKS[name]
-    sources = []
-    for kind, mapping in spec.sources:
-        sel = ", ".join(f"{_stage_col(kind, src)} AS {out}" for out, src in mapping.items())
-        sources.append(f"SELECT {sel}, load_date, record_source, rnk FROM {_STAGE_TABLE[kind]}")
-    cols = [spec.pk, *spec.foreign_keys]
-    return _first_per_pk(sources, spec.pk, cols, cols)
-
-
-def satellite_sql(name: str) -> str:
-    spec = SATELLITES[name]
-    kind = spec.kind
-    payload = ", ".join(f"CAST({c} AS {t.upper()}) AS {c}" for c, t in spec.payload)
-    names = [c for c, _ in spec.payload]
+            f"SELECT {', '.join(columns)}, load_date, record_source FROM (\n"
+            f"  SELECT *, ROW_NUMBER() OVER (PARTITION BY {pk} ORDER BY load_date, rnk, {', '.join(columns)}) AS rn\n"
+            f"  FROM src WHERE {' AND '.join(f'{c} IS NOT NULL' for c in columns if c.endswith('_pk'))}) WHERE rn = 1")
+
+
+def _hub(pk: str, columns: Mapping[str, str], sources: Mapping[str, Sequence[str]]) -> str:
+    """Hub with the typed business keys ``columns``; ``sources`` names each table's columns for them."""
+    selects = [f"SELECT {hash_key_sql(*keys)} AS {pk}, "
+               + ", ".join(f"CAST({key} AS {kind}) AS {name}" for key, (name, kind) in zip(keys, columns.items()))
+               + f", load_date, record_source, rnk FROM {table}" for table, keys in sources.items()]
+    return _first_per_pk(pk, [pk, *columns], selects)
+
+
+def _link(pk: str, sources: Mapping[str, Mapping[str, Sequence[str]]]) -> str:
+    """Link whose ``sources`` name, per table, the columns behind each hash key, ``pk`` first."""
+    selects = [f"SELECT {', '.join(f'{hash_key_sql(*cols)} AS {name}' for name, cols in keys.items())}, "
+               f"load_date, record_source, rnk FROM {table}" for table, keys in sources.items()]
+    return _first_per_pk(pk, list(next(iter(sources.values()))), selects)
+
+
+def _satellite(table: str, key: Sequence[str], described: Sequence[str], payload: Mapping[str, str]) -> str:
+    """Versions of ``payload`` per parent ``key``; the hashdiff covers ``described``."""
+    names = ", ".join(payload)
     return (f"{STAGE_CTES}, rows AS (\n"
-            f"  SELECT {_stage_col(kind, spec.pk)} AS pk, {_stage_col(kind, spec.hashdiff)} AS hashdiff, {payload},\n"
-            f"         effective_from, load_date, record_source FROM {_STAGE_TABLE[kind]}),\n"
+            f"  SELECT {hash_key_sql(*key)} AS pk, {hashdiff_sql(*described)} AS hashdiff,\n"
+            f"         {', '.join(f'CAST({c} AS {kind}) AS {c}' for c, kind in payload.items())},\n"
+            f"         effective_from, load_date, record_source FROM {table}),\n"
             f"d AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY pk, load_date\n"
-            f"        ORDER BY hashdiff, {', '.join(names)}, effective_from) AS rn\n"
+            f"        ORDER BY hashdiff, {names}, effective_from) AS rn\n"
             f"      FROM rows WHERE pk IS NOT NULL) WHERE rn = 1)\n"
-            f"SELECT pk, hashdiff, {', '.join(names)}, effective_from, load_date, record_source FROM (\n"
+            f"SELECT pk, hashdiff, {names}, effective_from, load_date, record_source FROM (\n"
             f"  SELECT *, LAG(hashdiff) OVER (PARTITION BY pk ORDER BY load_date) AS prev FROM d)\n"
             f"WHERE prev IS NULL OR prev <> hashdiff")
 
 
+HUB_CUSTOMER_SQL = _hub("customer_pk", {"customerkey": "BIGINT"}, {"o": ["o_custkey"]})
+HUB_ORDER_SQL = _hub("order_pk", {"orderkey": "BIGINT"}, {"o": ["o_orderkey"]})
+HUB_LINEITEM_SQL = _hub("lineitem_pk", {"orderkey": "BIGINT", "linenumber": "INTEGER"},
+                        {"l": ["l_orderkey", "l_linenumber"]})
+HUB_PART_SQL = _hub("part_pk", {"partkey": "BIGINT"}, {"l": ["l_partkey"], "i": ["l_partkey"]})
+HUB_SUPPLIER_SQL = _hub("supplier_pk", {"supplierkey": "BIGINT"}, {"l": ["l_suppkey"], "i": ["l_suppkey"]})
+HUB_NATION_SQL = _hub("nation_pk", {"nation_key": "INTEGER"}, {"o": ["c_nationkey"], "i": ["s_nationkey"]})
+HUB_REGION_SQL = _hub("region_pk", {"region_key": "INTEGER"}, {"o": ["n_regionkey"], "i": ["n_regionkey"]})
+
+LINK_CUSTOMER_NATION_SQL = _link("link_customer_nation_pk", {"o": {
+    "link_customer_nation_pk": ["o_custkey", "c_nationkey"], "customer_pk": ["o_custkey"],
+    "nation_pk": ["c_nationkey"]}})
+LINK_CUSTOMER_ORDER_SQL = _link("link_customer_order_pk", {"o": {
+    "link_customer_order_pk": ["o_custkey", "o_orderkey"], "customer_pk": ["o_custkey"], "order_pk": ["o_orderkey"]}})
+LINK_ORDER_LINEITEM_SQL = _link("link_order_lineitem_pk", {"l": {
+    "link_order_lineitem_pk": ["o_orderkey", "l_orderkey", "l_linenumber"], "order_pk": ["o_orderkey"],
+    "lineitem_pk": ["l_orderkey", "l_linenumber"]}})
+LINK_INVENTORY_SQL = _link("link_inventory_pk", {"i": {
+    "link_inventory_pk": ["l_partkey", "l_suppkey"], "part_pk": ["l_partkey"], "supplier_pk": ["l_suppkey"]}})
+LINK_INVENTORY_ALLOCATION_SQL = _link("link_inventory_allocation_pk", {"l": {
+    "link_inventory_allocation_pk": ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey"],
+    "part_pk": ["l_partkey"], "supplier_pk": ["l_suppkey"], "lineitem_pk": ["l_orderkey", "l_linenumber"]}})
+LINK_SUPPLIER_NATION_SQL = _link("link_supplier_nation_pk", {"i": {
+    "link_supplier_nation_pk": ["l_suppkey", "s_nationkey"], "supplier_pk": ["l_suppkey"],
+    "nation_pk": ["s_nationkey"]}})
+LINK_NATION_REGION_SQL = _link("link_nation_region_pk", {
+    "o": {"link_nation_region_pk": ["c_nationkey", "n_regionkey"], "nation_pk": ["c_nationkey"],
+          "region_pk": ["n_regionkey"]},
+    "i": {"link_nation_region_pk": ["s_nationkey", "n_regionkey"], "nation_pk": ["s_nationkey"],
+          "region_pk": ["n_regionkey"]}})
+
+SAT_CUSTOMER_SQL = _satellite("o", ["o_custkey"], ["c_name", "c_acctbal", "c_mktsegment", "c_custkey"],
+                              {"c_name": "VARCHAR", "c_acctbal": _MONEY, "c_mktsegment": "VARCHAR"})
+SAT_CUSTOMER_NATION_SQL = _satellite("o", ["o_custkey"], ["n_name", "c_nationkey"], {"n_name": "VARCHAR"})
+SAT_CUSTOMER_REGION_SQL = _satellite("o", ["o_custkey"], ["r_name", "n_regionkey"], {"r_name": "VARCHAR"})
+SAT_ORDER_SQL = _satellite(
+    "o", ["o_orderkey"], ["o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority", "o_orderkey"],
+    {"o_orderstatus": "VARCHAR", "o_totalprice": _MONEY, "o_orderdate": "DATE", "o_orderpriority": "VARCHAR"})
+SAT_LINEITEM_SQL = _satellite(
+    "l", ["l_orderkey", "l_linenumber"],
+    ["l_shipdate", "l_discount", "l_extendedprice", "l_quantity", "l_tax", "l_returnflag", "l_linestatus",
+     "l_orderkey", "l_linenumber"],
+    {"l_shipdate": "DATE", "l_discount": _MONEY, "l_extendedprice": _MONEY, "l_quantity": _MONEY, "l_tax": _MONEY,
+     "l_returnflag": "VARCHAR", "l_linestatus": "VARCHAR"})
+SAT_PART_SQL = _satellite(
+    "i", ["l_partkey"], ["p_name", "p_brand", "p_type", "p_size", "p_retailprice", "p_partkey"],
+    {"p_name": "VARCHAR", "p_brand": "VARCHAR", "p_type": "VARCHAR", "p_size": "INTEGER", "p_retailprice": _MONEY})
+SAT_SUPPLIER_SQL = _satellite("i", ["l_suppkey"], ["s_name", "s_acctbal", "s_suppkey"],
+                              {"s_name": "VARCHAR", "s_acctbal": _MONEY})
+SAT_SUPPLIER_NATION_SQL = _satellite("i", ["l_suppkey"], ["n_name", "s_nationkey"], {"n_name": "VARCHAR"})
+SAT_SUPPLIER_REGION_SQL = _satellite("i", ["l_suppkey"], ["r_name", "n_regionkey"], {"r_name": "VARCHAR"})
+SAT_INVENTORY_SQL = _satellite("i", ["l_partkey", "l_suppkey"], ["availqty", "supplycost", "l_partkey", "l_suppkey"],
+                               {"availqty": _MONEY, "supplycost": _MONEY})
+
+
 RAW_TRANSACTIONS_SQL = """
 SELECT o_orderkey AS order_id, o_custkey AS customer_id, CAST(o_orderdate AS DATE) AS order_date,
        CAST(o_orderdate AS DATE) + INTERVAL 20 DAY AS transaction_date,
@@ -185,11 +189,3 @@ SELECT transaction_pk, customer_pk, order_pk, transaction_number, transaction_da
 FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY transaction_pk ORDER BY load_date NULLS LAST, order_id) AS rn
       FROM t WHERE transaction_pk IS NOT NULL) WHERE rn = 1
 """
-
-VAULT_SQL = {
-    **{name: hub_sql(name) for name in HUBS},
-    **{name: link_sql(name) for name in LINKS},
-    **{name: satellite_sql(name) for name in SATELLITES},
-    "t_link_transactions": T_LINK_TRANSACTIONS_SQL,
-    "vault_raw_transactions": VAULT_RAW_TRANSACTIONS_SQL,
-}

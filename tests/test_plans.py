@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+
+import pytest
 
 from stockroom.plans import files, layout, retail, vault
 
@@ -55,8 +58,7 @@ def test_flagship_prunes_columns_and_has_no_python(spark, small_dir):
 def test_code_lists_are_broadcast(spark, small_dir):
     plan = _formatted(retail.sales_detail(spark, small_dir, categories=["Toys"], keyword="a"))
     assert plan.count("BroadcastExchange") >= 2
-    assert "PushedFilters: [IsNotNull(category_name), In(category_name, [Toys])" in plan or \
-        "category_name" in plan
+    assert "EqualTo(category_name,Toys)" in plan
 
 
 def test_vault_batch_filter_reaches_the_scan(spark, small_dir):
@@ -65,6 +67,30 @@ def test_vault_batch_filter_reaches_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(o_orderdate), GreaterThanOrEqual(o_orderdate" in plan
 
 
+def _vault_plan(spark, small_dir, table) -> str:
+    """Plan of a full load with no side small enough to broadcast by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return _plan(vault.new_rows(table, vault.Stages(spark, small_dir), None))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("table", ["sat_lineitem", "link_inventory_allocation"])
+def test_line_tables_shuffle_only_for_the_join_with_orders(spark, small_dir, table):
+    assert _vault_plan(spark, small_dir, table).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("table, read", [
+    ("hub_part", ["lineitem", "orders"]), ("hub_supplier", ["lineitem", "orders"]),
+    ("sat_part", ["lineitem", "orders", "part"]), ("sat_supplier", ["lineitem", "orders", "supplier"]),
+    ("sat_supplier_nation", ["lineitem", "nation", "orders", "supplier"]),
+    ("link_supplier_nation", ["lineitem", "orders", "supplier"]),
+    ("hub_nation", ["customer", "lineitem", "orders", "orders", "supplier"])])
+def test_vault_tables_read_only_what_they_store(spark, small_dir, table, read):
+    assert sorted(re.findall(r"/(\w+)\.parquet", _vault_plan(spark, small_dir, table))) == read
+
+
 def test_hub_keys_are_reduced_before_hashing(spark, small_dir):
     stages = vault.Stages(spark, small_dir)
     tree = _plan(vault.new_rows("hub_part", stages, None)).splitlines()
