@@ -2,17 +2,20 @@
 
 Parquet has no MERGE, and overwriting a path while reading it fails and can
 empty the folder. Tables that are rewritten as a whole (upsert targets,
-mirrors, complete streaming results, landed micro-batches) are therefore
-kept as *versions*: each attempt at a version is written to a fresh folder
-``data/v=<n>/attempt=<id>`` and then recorded in a small commit log
-``commits/``; readers follow the log. Nothing is ever replaced or removed,
-so a replayed micro-batch cannot damage what an earlier run wrote.
+mirrors, complete streaming results) are therefore kept as *versions*: each
+attempt at a version is written to a fresh folder ``data/v=<n>/attempt=<id>``
+and then recorded in a commit log. A commit ``commits/v=<n>`` lists every
+folder that makes up the table at that version, so a writer reads only the
+commit before its own, however many there are. Nothing is ever replaced or
+removed, so a replayed micro-batch cannot damage what an earlier run wrote.
 Insert-only tables (vault hubs, links, satellites) are appended to in place.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,84 +41,74 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def _commit_log(root: str) -> str:
-    return f"{root.rstrip('/')}/commits"
+COMMIT_SCHEMA = "version bigint, attempt string, position int, path string, kind string"
 
 
-def commit(spark: SparkSession, root: str, version: int, path: str, kind: str = "snapshot") -> None:
-    """Record that ``path`` holds ``version`` (a ``snapshot`` or a ``delta``); nothing is replaced."""
-    spark.createDataFrame([(version, path, kind)], "version bigint, path string, kind string") \
-        .write.parquet(f"{_commit_log(root)}/commit-{version}-{uuid.uuid4().hex[:12]}")
-
-
-def commit_entries(spark: SparkSession, root: str) -> dict[int, tuple[str, str]]:
-    """Committed versions of the table at ``root``: version -> (folder, kind).
-
-    Only this small log (one row per version) reaches the driver. If a
-    version was committed twice (a replay that raced its first run), the
-    first path in name order is used, so every reader picks the same one.
-    """
+def _commits(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
+    """The commit log of the table at ``root``, or only the commits of one version; None where there are none."""
+    path = f"{root.rstrip('/')}/commits" + ("" if version is None else f"/v={version}")
     try:
-        log = spark.read.schema("version bigint, path string, kind string") \
-            .option("recursiveFileLookup", "true").parquet(_commit_log(root))
-        rows = log.groupBy("version").agg(F.min(F.struct("path", "kind")).alias("e")).collect()
+        return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return {}
+            return None
         raise
-    return {int(r["version"]): (r["e"]["path"], r["e"]["kind"]) for r in rows}
 
 
-def committed(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed versions of the table at ``root`` and the folder holding each."""
-    return {v: path for v, (path, _) in commit_entries(spark, root).items()}
+def commit(spark: SparkSession, root: str, version: int, attempt: str,
+           folders: Sequence[tuple[str, str]] = ()) -> None:
+    """Record that ``attempt`` completed ``version``, which consists of ``folders`` (path, kind)."""
+    rows = [(version, attempt, n, path, kind) for n, (path, kind) in enumerate(folders or [(None, None)])]
+    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.parquet(
+        f"{root.rstrip('/')}/commits/v={version}/{attempt}")
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = committed(spark, root)
-    return max(versions) if versions else None
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    log = _commits(spark, root, version)
+    return log is not None and not log.isEmpty()
 
 
-def read_latest(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
-    """The newest committed version of a versioned table, or None."""
-    versions = committed(spark, root)
-    if not versions:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(versions[max(versions)])
+def committed_attempts(spark: SparkSession, root: str) -> DataFrame | None:
+    """One ``attempt`` per committed version.
 
+    If a version was committed twice (a replay that raced its first run), the
+    first attempt in name order counts, so every reader picks the same one.
+    """
+    log = _commits(spark, root)
+    return None if log is None else log.groupBy("version").agg(F.min("attempt").alias("attempt")).select("attempt")
 
-def attempt_path(root: str, version: int) -> str:
-    """A fresh folder for one attempt at writing ``version``; attempts never share a folder."""
-    return f"{root.rstrip('/')}/data/v={version}/attempt={uuid.uuid4().hex[:12]}"
 
+def folders_of(spark: SparkSession, root: str, version: int | None = None) -> list[tuple[str, str]]:
+    """Folders (path, kind) that make up the table at ``version``, by default the newest; only these reach the driver."""
+    if version is None:
+        log = _commits(spark, root)
+        version = None if log is None else log.agg(F.max("version")).first()[0]
+    log = None if version is None else _commits(spark, root, version)
+    rows = [] if log is None else log.collect()
+    first = min((r["attempt"] for r in rows), default=None)
+    return [(r["path"], r["kind"]) for r in sorted(rows, key=lambda r: r["position"])
+            if r["attempt"] == first and r["path"] is not None]
 
-def write_version(df: DataFrame, root: str, version: int, kind: str = "snapshot") -> str:
+
+def new_attempt() -> str:
+    """A name for one attempt at writing a version; attempts never share a folder."""
+    return f"a{uuid.uuid4().hex[:12]}"
+
+
+def write_version(df: DataFrame, root: str, version: int, earlier: Sequence[tuple[str, str]] = ()) -> None:
     """Write ``df`` as ``version`` into a fresh folder, then record it in the commit log.
 
-    Readers only see committed folders, so an attempt that failed half-way
-    is never read, and nothing written before is removed or replaced.
+    Without ``earlier`` folders, ``df`` is the whole table; with them it is what
+    the version adds. Readers only see committed folders, so an attempt that
+    failed half-way is never read.
     """
-    path = attempt_path(root, version)
+    attempt = new_attempt()
+    path = f"{root.rstrip('/')}/data/v={version}/attempt={attempt}"
     df.write.parquet(path)
-    commit(df.sparkSession, root, version, path, kind)
-    return path
+    commit(df.sparkSession, root, version, attempt, [*earlier, (path, "delta" if earlier else "snapshot")])
 
 
-def read_snapshot_and_deltas(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
-    """The newest snapshot together with every later delta, and the number of those deltas.
-
-    Columns that only some versions have (a table that gained columns) are
-    NULL in the others.
-    """
-    entries = commit_entries(spark, root)
-    if not entries:
-        return None, 0
-    snapshots = [v for v, (_, kind) in entries.items() if kind == "snapshot"]
-    base = max(snapshots) if snapshots else -1
-    versions = sorted(v for v in entries if v >= base)
-    frames = [spark.read.parquet(entries[v][0]) for v in versions]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out, len([v for v in versions if v > base])
+def read_folders(spark: SparkSession, folders: Sequence[tuple[str, str]]) -> DataFrame | None:
+    """The rows of all ``folders``; columns that only some have (a table that gained columns) are NULL in the others."""
+    frames = [spark.read.parquet(path) for path, _ in folders]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames) if frames else None

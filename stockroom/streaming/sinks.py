@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stockroom.sources.storage import latest_version, read_latest, write_version
+from stockroom.sources.storage import folders_of, is_committed, read_folders, write_version
 
 
 def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
@@ -28,11 +28,10 @@ def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -
 def complete_versions(root: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` writer for complete-mode results: each trigger stores version ``<batch id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        done = latest_version(batch.sparkSession, root)
-        if done is None or done < batch_id:
+        if not is_committed(batch.sparkSession, root, batch_id):
             write_version(batch, root, batch_id)
     return write
 
 
 def latest_complete(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_latest(spark, root)
+    return read_folders(spark, folders_of(spark, root))
