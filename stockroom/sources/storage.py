@@ -90,6 +90,13 @@ def folders_of(spark: SparkSession, root: str, version: int | None = None) -> li
             if r["attempt"] == first and r["path"] is not None]
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """The number for a new version of a table that is rewritten once per run."""
+    log = _commits(spark, root)
+    newest = None if log is None else log.agg(F.max("version")).first()[0]
+    return 0 if newest is None else newest + 1
+
+
 def new_attempt() -> str:
     """A name for one attempt at writing a version; attempts never share a folder."""
     return f"a{uuid.uuid4().hex[:12]}"
