@@ -9,6 +9,7 @@ table; the others are set aside with everything that is wrong with them.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from stockroom.session import work_dir
-from stockroom.sources.storage import folders_of, next_version, read_folders, write_version
+from stockroom.sources.storage import folders_of, new_attempt, next_version, read_folders, write_version
 from stockroom.sources.tables import read_table
 
 COPIES, REASONS = "__copies", "reasons"
@@ -67,28 +68,35 @@ def checked_rows(rows: DataFrame, rules: TableRules, parents: Mapping[str, DataF
 
 
 def load_validated(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
-                   rules: Sequence[TableRules] = RETAIL_RULES) -> DataFrame:
+                   rules: Sequence[TableRules] = RETAIL_RULES, parallel_tables: int = 4) -> DataFrame:
     """Load ``tables`` into ``<root>/<table>`` and ``<root>/rejected/<table>``; report the rows of each.
 
     A load replaces what readers of the tables see, so loading the same input
-    again leaves them as they are.
+    again leaves them as they are. ``rules`` name a table after those it
+    refers to; up to ``parallel_tables`` load at the same time, each as soon
+    as these are there.
     """
-    accepted: dict[str, DataFrame] = {}
-    report = []
-    for table in rules:
-        path = f"{root}/checked/{table.name}"
-        write_version(checked_rows(tables[table.name], table, accepted), path, next_version(spark, path))
-        checked = read_folders(spark, folders_of(spark, path))
+    def load(table: TableRules, parents: Mapping[str, Future]) -> DataFrame:
+        for parent in parents.values():
+            parent.result()
+        accepted = {name: loaded_table(spark, root, name) for name in parents}
+        path = f"{root}/checked/{table.name}/{new_attempt()}"
+        checked_rows(tables[table.name], table, accepted).write.parquet(path)
+        checked = spark.read.parquet(path)
         good = F.size(REASONS) == 0
         for part, target in ((checked.where(good).drop(COPIES, REASONS), f"{root}/{table.name}"),
                              (checked.where(~good).drop(COPIES), f"{root}/rejected/{table.name}")):
             write_version(part, target, next_version(spark, target))
-        accepted[table.name] = loaded_table(spark, root, table.name)
-        report.append(checked.agg(
+        return checked.agg(
             F.lit(table.name).alias("table_name"), F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows_read"),
             F.coalesce(F.sum(F.col(COPIES) - 1), F.lit(0)).alias("copies"),
-            F.count(F.when(good, 1)).alias("accepted"), F.count(F.when(~good, 1)).alias("rejected")))
-    return reduce(DataFrame.unionByName, report)
+            F.count(F.when(good, 1)).alias("accepted"), F.count(F.when(~good, 1)).alias("rejected"))
+
+    loads: dict[str, Future] = {}
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        for table in rules:
+            loads[table.name] = pool.submit(load, table, {p: loads[p] for p in table.references.values()})
+    return reduce(DataFrame.unionByName, [done.result() for done in loads.values()])
 
 
 def loaded_table(spark: SparkSession, root: str, name: str) -> DataFrame:

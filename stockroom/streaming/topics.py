@@ -27,6 +27,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from stockroom.sources.storage import folders_of, is_committed, read_folders, write_version
+
 RECORD_SCHEMA = StructType([
     StructField("key", BinaryType()),
     StructField("value", BinaryType()),
@@ -75,6 +77,21 @@ def file_topic_stream(spark: SparkSession, path: str, files_per_trigger: int = 1
             .parquet(path))
 
 
+def new_file_topic_stream(spark: SparkSession, path: str, start_path: str, files_per_trigger: int = 1) -> DataFrame:
+    """Stream what is published to a file topic after the first start.
+
+    The first call notes the files that are there in ``start_path``; they are
+    skipped then and by every later call, so what arrives while the stream is
+    down still counts. A broker topic does the same with ``starting="latest"``.
+    """
+    if not is_committed(spark, start_path, 0):
+        present = spark.read.schema(RECORD_SCHEMA).parquet(path).select(F.col("_metadata.file_path").alias("file"))
+        write_version(present.distinct(), start_path, 0)
+    skipped = read_folders(spark, folders_of(spark, start_path, 0))
+    stream = file_topic_stream(spark, path, files_per_trigger).select("*", F.col("_metadata.file_path").alias("file"))
+    return stream.join(skipped, "file", "left_anti").drop("file")
+
+
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
                  max_offsets_per_trigger: int = RECORDS_PER_FILE) -> DataFrame:
     """Subscribe to a broker topic with a cap on records per micro-batch (needs the Kafka connector)."""

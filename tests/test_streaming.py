@@ -89,6 +89,34 @@ def test_device_points_and_dynamic_feed(spark, scratch):
     assert got[11]["tags"] == [] and got[11]["seq"] == 3 and got[11]["created_at"] == dt.datetime(2024, 3, 1, 6)
 
 
+def test_live_board_skips_what_was_there_first_and_counts_the_rest(spark, scratch):
+    topic, root = f"{scratch}/topic", f"{scratch}/out"
+
+    def publish(numbers) -> None:
+        for n in numbers:
+            publish_file_topic(spark.createDataFrame(_records([_trip(n)] * 2, start=10 * n), RECORD_SCHEMA), topic)
+
+    def trips() -> int:
+        return sum(r["trips"] for r in streams.taxi_live_zone_hours(spark, topic, root).collect())
+
+    publish([0, 1])
+    assert trips() == 0
+    publish([2])
+    assert trips() == 2
+    publish([3, 4])
+    assert trips() == 6
+    assert trips() == 6
+
+
+def test_late_trips_are_those_reported_more_than_a_day_after(spark):
+    """Made-up trips, all dropped off at noon on 1 March."""
+    noon = dt.datetime(2024, 3, 1, 12)
+    sent = [noon + dt.timedelta(hours=24), noon + dt.timedelta(hours=24, milliseconds=1), noon + dt.timedelta(hours=30, seconds=1.9)]
+    rows = [(s, noon, noon) for s in sent] + [(sent[2], noon, None)]
+    trips = spark.createDataFrame(rows, "timestamp timestamp, tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp")
+    assert [tuple(r)[1:] for r in streams.late_trips(trips).collect()] == [(4, 2, 30 * 3600 + 1)]
+
+
 def test_a_partition_that_lags_behind_loses_nothing(spark, scratch):
     """Made-up trips: the second partition is ten days behind and published last, with every record twice."""
     from stockroom.streaming.topics import RECORD_SCHEMA, publish_file_topic
