@@ -29,9 +29,11 @@ from stockroom.llm.common import in_pieces, stored, text_of, whole_groups
 SEED_WORDS = 8
 #: Bytes kept of a window's hash. With the minimiser's 8 bytes they identify the window.
 HASH_BYTES = 7
-#: A minimiser with more than this share of the runs in a sample of the documents is split into so many parts; at
-#: most 1 / share are. Fewer runs than ``HOT_LEAST`` say nothing.
+#: A minimiser with more than this share of the runs in a sample of the documents is split into so many parts. Fewer
+#: runs than ``HOT_LEAST`` say nothing.
 HOT_SHARE, HOT_PARTS, HOT_SAMPLE, HOT_LEAST = 0.001, 64, 0.02, 20
+#: Runs that a task should sort at once; a minimiser with more of them has as many parts as that takes.
+RUNS_PER_PART = 200_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -69,11 +71,18 @@ def _sliding_minimum(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(low[:-rest], low[rest:]) if rest else low
 
 
-def _runs(batches: Iterator[pa.RecordBatch], window: int, hot: frozenset[int]) -> Iterator[pa.RecordBatch]:
+def _parts(minimiser: np.ndarray, key: np.ndarray, hot: np.ndarray, n_parts: np.ndarray) -> np.ndarray:
+    """Part of its bucket that each run goes to: 0, or 1 and up for those in ``hot`` (sorted), which have ``n_parts``."""
+    if not len(hot):
+        return np.zeros(len(minimiser), np.int32)
+    at = np.minimum(np.searchsorted(hot, minimiser), len(hot) - 1)
+    return np.where(hot[at] == minimiser, key % n_parts[at] + 1, 0).astype(np.int32)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], window: int, hot: np.ndarray, n_parts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Cut each text into runs of windows that share a minimiser."""
     hasher = _Hasher()
     seed = min(SEED_WORDS, window)
-    hot_values = np.array(sorted(hot), np.int64)
     for batch in in_pieces(batches, max_bytes=4_000_000):
         keys, firsts, minimisers, lengths, packed = [], [], [], [], []
         for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
@@ -95,7 +104,7 @@ def _runs(batches: Iterator[pa.RecordBatch], window: int, hot: frozenset[int]) -
         ends = np.append(0, np.cumsum(length * HASH_BYTES)).astype(np.int32)
         yield pa.record_batch({
             "minimiser": pa.array(minimiser),
-            "part": pa.array(np.where(np.isin(minimiser, hot_values), key % HOT_PARTS + 1, 0).astype(np.int32)),
+            "part": pa.array(_parts(minimiser, key, hot, n_parts)),
             "key": pa.array(key), "first": pa.array(np.concatenate(firsts).astype(np.int32)),
             "windows": pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(data.tobytes())])})
 
@@ -168,11 +177,17 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, id_column: str
                        text.alias("text"))
     schema = "minimiser long, part int, key long, first int, windows binary"
     # The sample only settles which buckets are split. What it misses is still counted right.
+    none = np.zeros(0, np.int64)
     sample = stored(rows.sample(HOT_SAMPLE, seed=1).select("key", "text")
-                    .mapInArrow(partial(_runs, window=window, hot=frozenset()), schema).groupBy("minimiser").count(), "passage-sample")
+                    .mapInArrow(partial(_runs, window=window, hot=none, n_parts=none), schema).groupBy("minimiser").count(),
+                    "passage-sample")
     least = max(HOT_LEAST, HOT_SHARE * (sample.agg(F.sum("count")).first()[0] or 0))
-    hot = frozenset(r.minimiser for r in sample.where(F.col("count") > least).select("minimiser").collect())  # 1 / share at most
-    found = (rows.select("key", "text").mapInArrow(partial(_runs, window=window, hot=hot), schema)
+    needed = F.ceil(F.col("count") / (HOT_SAMPLE * RUNS_PER_PART))
+    # Two numbers for each passage that fills a task or a thousandth of the corpus.
+    split = (sample.where((F.col("count") > least) | (needed > 1))
+             .select("minimiser", F.greatest(F.lit(HOT_PARTS), needed).alias("n")).orderBy("minimiser").collect())
+    hot, n_parts = (np.array([r[i] for r in split], np.int64) for i in (0, 1))
+    found = (rows.select("key", "text").mapInArrow(partial(_runs, window=window, hot=hot, n_parts=n_parts), schema)
              .repartition("minimiser", "part").sortWithinPartitions("minimiser", "part")
              .mapInArrow(partial(_repeats, window=window), "key long, begin int, end int, minimiser long, hash long"))
     found = stored(found, "repeated-passages")

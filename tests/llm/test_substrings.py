@@ -37,8 +37,9 @@ def test_matches_brute_force(make_docs, window):
     assert [got[i] for i in range(1, len(texts) + 1)] == brute_force(texts, window)
 
 
-def test_split_buckets_find_the_same(make_docs, monkeypatch):
-    for name, value in {"HOT_PARTS": 5, "HOT_SHARE": 0, "HOT_SAMPLE": 1.0, "HOT_LEAST": 0}.items():
+@pytest.mark.parametrize("settings", [{"HOT_PARTS": 5, "HOT_SHARE": 0, "HOT_LEAST": 0}, {"HOT_PARTS": 1, "HOT_SHARE": 1, "RUNS_PER_PART": 4}])
+def test_split_buckets_find_the_same(make_docs, monkeypatch, settings):
+    for name, value in {"HOT_SAMPLE": 1.0, **settings}.items():
         monkeypatch.setattr(substrings, name, value)
     texts = corpus(random.Random(7))
     got = {r.id: (r.n_words, r.n_removed, r.kept_text) for r in without_repeated_passages(make_docs(texts), 10).collect()}
