@@ -6,12 +6,18 @@ character)`` says. All texts share these bits. Two walks that an edit has
 driven apart soon fall into step again, so texts at a small edit distance
 give sequences at a small Hamming distance. A fingerprint samples the
 sequence: every early step, then as many from each doubling of the length.
+
+Near copies meet in a band, a key over a few samples. All fingerprints of a
+band are compared with each other inside a task, which reports only the
+smallest near id of each: never all pairs. A band of very many fingerprints
+is dealt out as pairs of blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import in_pieces, stored, text_of
+from stockroom.llm.common import in_pieces, stored, text_of, whole_groups
 
 PERIOD = 1024
 DENSE = 64
@@ -29,6 +35,8 @@ DOUBLINGS = 40
 BANDS, BAND_SAMPLES = 4, 8
 #: So few texts walk one by one; more of them walk side by side.
 FEW = 16
+#: Fingerprints compared with each other in one group of a task.
+BLOCK = 4096
 
 _random = np.random.default_rng(20240229)
 #: Whether the walk moves on, by step and class of character; class 0 is the end, where it stays.
@@ -135,7 +143,7 @@ def edited_text(text: str, following: str) -> str:
 
 
 COMPARED = ("id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, near_edited double, "
-            "near_next double, bands array<long>, part int, edge string, text string")
+            "near_next double, part int, edge string, text string")
 
 
 def _compared(rows: list[tuple], part: int) -> pa.RecordBatch:
@@ -145,13 +153,13 @@ def _compared(rows: list[tuple], part: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([{
         "id": i, "n_chars": len(text), "edited_sha256": hashlib.sha256(e.encode("utf-8")).hexdigest(),
         "fingerprint": packed(own), "edited_fingerprint": packed(changed), "near_edited": likeness(own, changed),
-        "near_next": likeness(own, next_digits), "bands": bands(own), "part": part, "edge": None, "text": None}
+        "near_next": likeness(own, next_digits), "part": part, "edge": None, "text": None}
         for (i, text, own, _, next_digits), e, changed in zip(rows, edited, prints)], schema=_ARROW)
 
 
 _ARROW = pa.schema([("id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.binary()),
                     ("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
-                    ("bands", pa.list_(pa.int64())), ("part", pa.int32()), ("edge", pa.string()), ("text", pa.string())])
+                    ("part", pa.int32()), ("edge", pa.string()), ("text", pa.string())])
 
 
 def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,11 +198,72 @@ def _walk_seams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _compared(list(zip(ids, texts, embed(texts), following, embed(following))), -1)
 
 
-def _verify(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per band of each fingerprint."""
     for batch in batches:
-        near = np.array([likeness(unpacked(a), unpacked(b)) >= least for a, b in
-                         zip(batch.column("fingerprint").to_pylist(), batch.column("head_print").to_pylist())], bool)
-        yield pa.record_batch({c: batch.column(c).filter(pa.array(near)) for c in ("id", "near_id")})
+        keys = [bands(unpacked(p)) for p in batch.column("fingerprint").to_pylist()]
+        yield pa.record_batch({"band": pa.array([k for own in keys for k in own], pa.int64()),
+                               "print": np.repeat(batch.column("print").to_numpy(), [len(own) for own in keys])})
+
+
+def _side_by_side(prints: list[bytes]) -> np.ndarray:
+    """The digits of packed fingerprints as rows of one table, filled up with zeros to a whole doubling."""
+    lengths = np.fromiter(map(len, prints), np.int64, len(prints))
+    width = max(DENSE, -(-2 * int(lengths.max()) // PER_DOUBLING) * PER_DOUBLING) // 2
+    pairs = np.zeros((len(prints), width), np.uint8)
+    pairs[np.arange(width) < lengths[:, None]] = np.frombuffer(b"".join(prints), np.uint8)
+    return np.stack([pairs >> 4, pairs & 15], axis=2).reshape(len(prints), -1)
+
+
+def _weighed(samples: np.ndarray) -> np.ndarray:
+    """Weight of the samples that are set in each row; those of a doubling weigh the same."""
+    counts = np.bitwise_count(np.packbits(samples, axis=1).view(np.uint32))
+    return counts @ WEIGHTS[:samples.shape[1]:PER_DOUBLING]
+
+
+def _smallest_near(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Compare the fingerprints of each band; return each with the smallest id before its own that is near enough."""
+    for table in whole_groups(batches, ["band", "low", "high"]):
+        n = table.num_rows
+        new = np.zeros(n, bool)
+        new[0] = True
+        for column in ("band", "low", "high"):
+            values = table.column(column).to_numpy()
+            new[1:] |= values[1:] != values[:-1]
+        head = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+        digits = _side_by_side(table.column("fingerprint").to_pylist())
+        filled = digits > 0
+        total = _weighed(filled)
+        near, rows = np.full(n, -1), np.arange(n)
+        while len(rows := rows[head[rows] < rows]):  # ids rise within a group: the first hit is the smallest
+            other = head[rows]
+            alike = _weighed((digits[rows] == digits[other]) & filled[rows])
+            hit = alike / np.maximum(total[rows], total[other]) >= least
+            near[rows[hit]] = other[hit]
+            rows = rows[~hit]
+            head[rows] += 1
+        found, ids = np.flatnonzero(near >= 0), table.column("first").to_numpy()
+        yield pa.record_batch({"print": table.column("print").to_numpy()[found], "first": ids[found], "near": ids[near[found]]})
+
+
+def _near_ids(prints: DataFrame, min_likeness: float) -> DataFrame:
+    """``fingerprint, near_id``: the smallest id of the fingerprint and those near it, where there are several ids."""
+    groups = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                    .withColumn("print", F.xxhash64("fingerprint")), "edit-fingerprint-groups")
+    banded = (groups.where(F.length("fingerprint") > 0).select("fingerprint", "print")
+              .mapInArrow(_banded, "band long, print long"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod("print", blocks)
+    dealt = (banded.join(shared, "band")
+             .select("band", "print", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+             .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "print")
+             .join(groups.select("print", "first", "fingerprint"), "print"))
+    near = (dealt.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "first")
+            .mapInArrow(partial(_smallest_near, least=min_likeness), "print long, first long, near long")
+            .groupBy("print", "first").agg(F.min("near").alias("near")))
+    return (groups.join(near, ["print", "first"], "left").where("near IS NOT NULL OR last > first")
+            .select("fingerprint", F.coalesce("near", "first").alias("near_id")))
 
 
 def edit_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -206,8 +275,8 @@ def edit_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Returns one row per input row: ``id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint`` (hex), ``near_edited`` and ``near_next`` (likeness to
     the edited copy and to the next document), and ``near_id``: the smallest id
-    with which the document shares a band, if the likeness is at least
-    ``min_likeness``. NULL counts as empty; its fingerprint is empty. NULL ids
+    before its own among the documents that share a band with it and have a
+    likeness of at least ``min_likeness``. NULL counts as empty; its fingerprint is empty. NULL ids
     come last. Rows that repeat an id are ordered by their text.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
@@ -223,14 +292,8 @@ def edit_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: s
              .join(edges.where("edge = 'first'").select(F.col("part").alias("next_part"), F.col("text").alias("following")),
                    "next_part").select("id", "text", "following").mapInArrow(_walk_seams, COMPARED))
     full = found.where("edge IS NULL").union(stored(seams, "edit-fingerprint-seams")).drop("part", "edge", "text")
-    prints = full.where("id IS NOT NULL").select("id", "fingerprint")
-    banded = full.where("id IS NOT NULL").select("id", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("id").alias("near_id"), F.max("id").alias("last")).where("last > near_id")
-    near = (banded.join(heads, "band").where("id > near_id").select("id", "near_id").distinct().join(prints, "id")
-            .join(prints.select(F.col("id").alias("near_id"), F.col("fingerprint").alias("head_print")), "near_id")
-            .select("id", "fingerprint", "near_id", "head_print")
-            .mapInArrow(lambda batches: _verify(batches, min_likeness), "id long, near_id long")
-            .groupBy("id").agg(F.min("near_id").alias("near_id")))
-    return (full.join(near, "id", "left")
+    near = _near_ids(full.where("id IS NOT NULL").select("id", "fingerprint"), min_likeness)
+    return (full.join(near, "fingerprint", "left")
             .select("id", "n_chars", "edited_sha256", F.lower(F.hex("fingerprint")).alias("fingerprint"),
-                    F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next", "near_id"))
+                    F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next",
+                    F.when(F.col("near_id") < F.col("id"), F.col("near_id")).alias("near_id")))

@@ -62,6 +62,28 @@ def test_near_copies_are_found(make_docs):
     assert all(got[i] is None for i in range(1, 31))
 
 
+def test_all_of_a_band_are_compared(make_docs, monkeypatch):
+    rng = random.Random(5)
+    base = prose(rng, 300)
+    copy = base[:700] + "zz" + base[700:]
+    versions = []  # made-up versions of one text, each with some passages replaced
+    for _ in range(800):
+        version = base
+        for _ in range(rng.randrange(4, 9)):
+            at = rng.randrange(len(version) - 40)
+            version = version[:at] + prose(rng, 12)[:40] + version[at + 40:]
+        versions.append(version)
+    own, second, *others = embed([base, copy, *versions])
+    assert likeness(own, second) >= 0.8
+    earlier = [v for v, e in zip(versions, others) if 0.7 < likeness(own, e) < 0.8 and likeness(second, e) < 0.8]
+    first = len(earlier) + 1
+    assert first > 100
+    for block in (fingerprints.BLOCK, 16):
+        monkeypatch.setattr(fingerprints, "BLOCK", block)
+        got = {r.id: r.near_id for r in edit_fingerprints(make_docs([*earlier, base, copy, base])).collect()}
+        assert (got[first], got[first + 1], got[first + 2]) == (None, first, first)
+
+
 def test_odd_rows(make_docs):
     rows = edit_fingerprints(make_docs([(1, "one"), (1, "one"), (None, "x"), (1, "two")])).collect()
     assert len(rows) == 4
