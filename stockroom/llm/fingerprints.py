@@ -32,7 +32,8 @@ PERIOD = 1024
 DENSE = 64
 PER_DOUBLING = 32
 DOUBLINGS = 40
-BANDS, BAND_SAMPLES = 4, 8
+#: Of pairs with likeness 0.8, a share of 1 - (1 - 0.8 ** 8) ** 32 = 99.7 % is expected to meet in a band.
+BANDS, BAND_SAMPLES = 32, 8
 #: So few texts walk one by one; more of them walk side by side.
 FEW = 16
 #: Fingerprints compared with each other in one group of a task.
@@ -56,9 +57,21 @@ def _sampled_steps() -> tuple[np.ndarray, np.ndarray]:
 
 
 STEPS, WEIGHTS = _sampled_steps()
-#: For texts that fill the ``k``-th doubling: the samples of each band, spread evenly over the walk.
-_BAND_PLACES = [np.stack([_random.choice(n := DENSE + k * PER_DOUBLING, BAND_SAMPLES, replace=False, p=WEIGHTS[:n] / WEIGHTS[:n].sum())
-                          for _ in range(BANDS)]) for k in range(DOUBLINGS + 1)]
+
+
+def _band_places() -> np.ndarray:
+    """The samples of all bands, by number of digits less one.
+
+    Each is drawn by weight from the digits there are, and stays the same for
+    a longer walk unless one of the further digits is drawn. So two texts pick
+    and read the same sample with a probability that equals their likeness.
+    """
+    waits = _random.exponential(size=(len(STEPS), BANDS * BAND_SAMPLES)) / WEIGHTS[:, None]
+    first = waits == np.minimum.accumulate(waits)
+    return np.maximum.accumulate(np.where(first, np.arange(len(STEPS))[:, None], 0)).astype(np.int16)
+
+
+_BAND_PLACES = _band_places()
 
 
 def _classes(text: str) -> np.ndarray:
@@ -126,14 +139,15 @@ def unpacked(data: bytes) -> np.ndarray:
     return digits[:np.count_nonzero(digits)]
 
 
-def bands(digits: np.ndarray) -> list[int]:
-    """Keys over bit-sampled digits. A text joins the bands of the last doubling that it fills and of the one
-    before, so that two texts on either side of a doubling still meet."""
-    last = (len(digits) - DENSE) // PER_DOUBLING
-    if last < 0:
-        return [int.from_bytes(hashlib.blake2b(digits.tobytes(), digest_size=8).digest(), "big", signed=True)]
-    return [int.from_bytes(hashlib.blake2b(digits[places].tobytes(), digest_size=8, salt=bytes([k, b])).digest(), "big", signed=True)
-            for k in {last, max(0, last - 1)} for b, places in enumerate(_BAND_PLACES[k])]
+def bands(digits: np.ndarray) -> np.ndarray:
+    """The keys of each row of digits (at least one, then zeros), one per band: a hash of its samples and their places."""
+    places = _BAND_PLACES[np.count_nonzero(digits, axis=1) - 1].astype(np.int64)
+    read = (places << 4 | np.take_along_axis(digits, places, axis=1)).astype(np.uint64).reshape(len(digits), BANDS, BAND_SAMPLES)
+    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(digits), 1))
+    for sample in range(BAND_SAMPLES):
+        keys = (keys ^ read[:, :, sample]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(32)
+    return keys.view(np.int64)
 
 
 def edited_text(text: str, following: str) -> str:
@@ -201,9 +215,9 @@ def _walk_seams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per band of each fingerprint."""
     for batch in batches:
-        keys = [bands(unpacked(p)) for p in batch.column("fingerprint").to_pylist()]
-        yield pa.record_batch({"band": pa.array([k for own in keys for k in own], pa.int64()),
-                               "print": np.repeat(batch.column("print").to_numpy(), [len(own) for own in keys])})
+        if batch.num_rows:
+            keys = bands(_side_by_side(batch.column("fingerprint").to_pylist()))
+            yield pa.record_batch({"band": keys.ravel(), "print": np.repeat(batch.column("print").to_numpy(), BANDS)})
 
 
 def _side_by_side(prints: list[bytes]) -> np.ndarray:

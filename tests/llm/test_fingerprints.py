@@ -62,6 +62,28 @@ def test_near_copies_are_found(make_docs):
     assert all(got[i] is None for i in range(1, 31))
 
 
+def test_pairs_near_the_threshold_are_found(make_docs):
+    rng = random.Random(6)
+    for letters in (25, 55, 400, 3000):  # made-up texts, each followed by a copy with a few letters changed
+        texts = []
+        while len(texts) < 160:
+            base = prose(rng, letters // 3)[:letters]
+            versions = []
+            for _ in range(20):
+                version = list(base)
+                for _ in range(rng.randrange(1, 2 + letters // 50)):
+                    version[rng.randrange(letters)] = rng.choice("bcfgjkmpqvwxyz")
+                versions.append("".join(version))
+            own, *others = embed([base, *versions])
+            texts += next(([base, v] for v, e in zip(versions, others) if 0.8 <= likeness(own, e) < 0.9), [])
+        prints = embed(texts)
+        near = {i: next((j for j in range(1, i) if likeness(prints[i - 1], prints[j - 1]) >= 0.8), None) for i in range(1, 161)}
+        got = {r.id: r.near_id for r in edit_fingerprints(make_docs(texts)).collect()}
+        alike = [i for i in near if near[i]]
+        assert len(alike) >= 80 and sum(got[i] == near[i] for i in alike) >= 0.97 * len(alike), letters
+        assert all(got[i] is None for i in near if not near[i])
+
+
 def test_all_of_a_band_are_compared(make_docs, monkeypatch):
     rng = random.Random(5)
     base = prose(rng, 300)
