@@ -4,7 +4,8 @@ supplier, nation, region).
 Batches. Every order is loaded on the date of its order (its load date). A
 batch is a half-open range of order dates; loading one batch with all dates
 gives the same vault as loading every date in turn, because every loader
-orders by load date.
+orders by load date. Orders without a date form a batch of their own, which
+is loaded last because rows without a load date come last.
 
 Stages.
 
@@ -46,6 +47,8 @@ TRANSACTIONS_SOURCE = "RAW_TRANSACTIONS"
 MONEY = "decimal(15,2)"
 TRANSACTION_DELAY_DAYS = 20
 TRANSACTION_NUMBER_DIGITS = 24
+#: As ``start`` of a batch: the orders without a date.
+UNDATED = "undated"
 
 
 # --- raw batches -----------------------------------------------------------------------
@@ -53,7 +56,9 @@ TRANSACTION_NUMBER_DIGITS = 24
 def _orders(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Orders of a batch; without bounds all of them, undated ones too."""
     orders = read_table(spark, data_dir, "orders")
-    if start is not None:
+    if start == UNDATED:
+        orders = orders.filter(F.col("o_orderdate").isNull())
+    elif start is not None:
         orders = orders.filter(F.col("o_orderdate") >= F.lit(start).cast("timestamp_ntz"))
     if end is not None:
         orders = orders.filter(F.col("o_orderdate") < F.lit(end).cast("timestamp_ntz"))
@@ -533,13 +538,15 @@ def vault_load_batches(spark: SparkSession, data_dir: str, root: str | None = No
                        n_batches: int = 2) -> DataFrame:
     """Load the whole vault in consecutive date batches and report the rows stored per table.
 
-    Each batch writes its stages once and every hub, link, satellite and the
+    The orders without a date follow as the last batch, into the transaction
+    link only: every other table needs a load date. Each batch writes its stages once and every hub, link, satellite and the
     transaction link reads them back from there; later batches append only
     what the stored tables do not hold yet.
     """
     root = root or work_dir(spark, "vault")
     for i, (start, end) in enumerate(date_batches(spark, data_dir, n_batches)):
         load_batch(spark, data_dir, root, ENTITIES, start, end, persist_stages=True, batch_id=str(i))
+    load_batch(spark, data_dir, root, list(T_LINKS), UNDATED, persist_stages=True, batch_id=UNDATED)
     counts = [spark.read.parquet(f"{root}/{n}").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
               .select(F.lit(n).alias("table_name"), "n_rows") for n in ENTITIES]
     out = counts[0]

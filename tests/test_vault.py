@@ -26,6 +26,16 @@ def test_batches_equal_one_load_and_rerun_adds_nothing(spark, small_dir, scratch
         assert _table(spark, f"{scratch}/one", name) == _table(spark, f"{scratch}/two", name), name
 
 
+def test_batches_hold_undated_orders(spark, odd_dir, scratch, monkeypatch):
+    names = ["hub_order", "t_link_transactions"]
+    monkeypatch.setattr(vault, "ENTITIES", names)
+    assert spark.read.parquet(f"{odd_dir}/orders.parquet").filter("o_orderdate IS NULL").count() > 0
+    vault.vault_load_batches(spark, odd_dir, f"{scratch}/batches")
+    vault.load_batch(spark, odd_dir, f"{scratch}/one", names)
+    for name in names:
+        assert _table(spark, f"{scratch}/one", name) == _table(spark, f"{scratch}/batches", name), name
+
+
 def test_every_link_key_is_in_its_hub(spark, small_dir, scratch):
     vault.load_batch(spark, small_dir, scratch, ["hub_order", "hub_lineitem", "link_order_lineitem"])
     link = spark.read.parquet(f"{scratch}/link_order_lineitem")
