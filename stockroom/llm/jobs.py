@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.encoding import decode, encode, read_ranks
 from stockroom.llm.exact import exact_duplicates
+from stockroom.llm.fill_in_middle import fill_in_middle, restored
 from stockroom.llm.fingerprints import edit_fingerprints
 from stockroom.llm.language import fit_languages, predict_languages
 from stockroom.llm.lines import without_boilerplate
 from stockroom.llm.mixing import mixed_sample
 from stockroom.llm.quality import Trees, fit_quality, id_fold, quality_scores
+from stockroom.llm.repeated_bytes import without_repeated_bytes
+from stockroom.llm.runs import without_periodic_runs
 from stockroom.llm.simhash import simhash_components
 from stockroom.llm.substrings import without_repeated_passages
 from stockroom.llm.token_counts import token_counts
@@ -112,3 +115,33 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), F.size("token_ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
                         F.sha2(decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def byte_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes or more that occur twice."""
+    return (without_repeated_bytes(documents(spark, data_dir), window=200)
+            .select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def middle_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of the documents with a middle part moved to the end, and the digest of the text rebuilt from that."""
+    found = fill_in_middle(documents(spark, data_dir), share=0.5, suffix_first=0.8, seed=42)
+    return found.select(F.col("id").alias("doc_id"), F.col("n_units").alias("n"), "form",
+                        F.length("prefix").cast("long").alias("prefix_chars"), F.length("middle").cast("long").alias("middle_chars"),
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: how many, the one with most repeats, and digests of all and of what is left."""
+    def earlier(a: Column, b: Column) -> Column:
+        more = a.length * b.period - b.length * a.period  # compares length / period exactly
+        return (F.when(more != 0, -F.signum(more)).when(a.start != b.start, F.signum(a.start - b.start))
+                .otherwise(F.signum(a.period - b.period)).cast("int"))
+
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    found = (without_periodic_runs(docs, min_words=24, min_repeats=3)
+             .withColumn("most", F.get(F.array_sort("runs", earlier), F.lit(0))))
+    return found.select(F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+                        F.floor(F.lit(1000) * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
