@@ -15,8 +15,13 @@ Two transports share that layout:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import (
     BinaryType,
     IntegerType,
@@ -27,8 +32,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from stockroom.session import DEFAULT_CONF
 from stockroom.sources.storage import folders_of, is_committed, read_folders, write_version
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 RECORD_SCHEMA = StructType([
     StructField("key", BinaryType()),
     StructField("value", BinaryType()),
@@ -100,14 +107,46 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str =
             .option("maxOffsetsPerTrigger", max_offsets_per_trigger).load())
 
 
+#: Offsets whose records share one bitmap in the state store; a micro-batch writes 4 KB for each block it touches.
+OFFSETS_PER_BLOCK = 32768
+
+
+class SeenOffsets(StatefulProcessor):
+    """Let the first record of each offset pass; remembers a block of offsets as one bit each."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._seen = handle.getValueState("seen", "bits binary")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timer_values: object) -> Iterator[pd.DataFrame]:
+        stored = self._seen.get()
+        seen = (np.zeros(OFFSETS_PER_BLOCK, np.uint8) if stored is None
+                else np.unpackbits(np.frombuffer(bytes(stored[0]), np.uint8)))
+        for records in rows:
+            place = records["offset"] % OFFSETS_PER_BLOCK
+            new = (seen[place] == 0) & ~place.duplicated().to_numpy()
+            seen[place] = 1
+            yield records[new]
+        self._seen.update((np.packbits(seen).tobytes(),))
+
+    def close(self) -> None:
+        pass
+
+
 def once_per_record(stream: DataFrame) -> DataFrame:
     """Drop repeated copies of a record (same topic, partition and offset).
 
     There is no watermark: one would discard every record of a partition
-    that lags behind the others, not only copies. The ids seen stay in the
-    state store on disk, some twenty bytes each.
+    that lags behind the others, not only copies. Offsets are dense, so the
+    state store keeps a bit for each instead of its id. State of this kind
+    needs the RocksDB store, which the session is set to if it has another.
     """
-    return stream.dropDuplicates(RECORD_ID)
+    settings = stream.sparkSession.conf
+    if "RocksDB" not in settings.get(STATE_STORE):
+        settings.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    # As a number, a point in time passes through pandas unchanged whatever the session's time zone.
+    rows = stream.withColumns({"timestamp": F.unix_micros("timestamp"), "block": F.floor(F.col("offset") / OFFSETS_PER_BLOCK)})
+    first = rows.groupBy("topic", "partition", "block").transformWithStateInPandas(SeenOffsets(), rows.schema, "Append", "None")
+    return first.withColumn("timestamp", F.timestamp_micros("timestamp")).select(*stream.columns)
 
 
 def topic_messages(records: DataFrame, topic: str) -> DataFrame:

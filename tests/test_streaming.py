@@ -131,3 +131,25 @@ def test_a_partition_that_lags_behind_loses_nothing(spark, scratch):
     publish(1, 10)
     assert streams.taxi_trips_landing(spark, f"{scratch}/topic", f"{scratch}/out").count() == 480
     assert streams.taxi_daily_payment_counts(spark, f"{scratch}/topic", f"{scratch}/counts").first()["cnt"] == 480
+
+
+def test_seen_records_cost_a_bit_each_and_survive_a_restart(spark, scratch):
+    """Made-up records: two partitions, one far behind, and every record published again after the restart."""
+    from stockroom.streaming.topics import file_topic_stream, once_per_record
+
+    rows = [(None, b"{}", "taxi", p, n, T0, 0) for p, first in ((0, 0), (1, 70_000)) for n in range(first, first + 3000)]
+    passed = []
+
+    def run():
+        query = (once_per_record(file_topic_stream(spark, f"{scratch}/topic", 64)).writeStream
+                 .foreachBatch(lambda batch, _: passed.extend(batch.select("partition", "offset", "timestamp").collect()))
+                 .option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start())
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    for part in (rows[:4000] + rows[:100], rows):
+        publish_file_topic(spark.createDataFrame(part, RECORD_SCHEMA), f"{scratch}/topic")
+        state = run()
+    assert sorted((r.partition, r.offset) for r in passed) == [r[3:5] for r in rows]
+    assert {r.timestamp for r in passed} == {T0.replace(tzinfo=None)}
+    assert state.numRowsTotal == 2
