@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.operators.cdc import change_events
-from stockroom.plans.cdc import CDC_DECODE_CUSTOMERS_SQL, COMPACT_EVERY, CUSTOMERS, FILES_PER_TRIGGER
+from stockroom.plans.cdc import CDC_DECODE_CUSTOMERS_SQL, CUSTOMERS, FILES_PER_TRIGGER
 from stockroom.sources.files import as_schema
-from stockroom.sources.storage import folders_of, is_committed, read_folders, write_version
+from stockroom.sources.storage import extend_version, folders_of, is_committed, read_folders
 from stockroom.streaming import sinks
 from stockroom.streaming.topics import file_topic_stream, topic_messages
 
@@ -44,18 +42,6 @@ def _once(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["partition", "offset"])
 
 
-def _extend(rows: DataFrame, path: str, batch_id: int, compact: Callable[[DataFrame], DataFrame]) -> None:
-    """Add ``rows`` to the table at ``path``; now and then write it anew in one folder."""
-    spark = rows.sparkSession
-    if is_committed(spark, path, batch_id):
-        return
-    earlier = folders_of(spark, path, batch_id - 1)
-    if len(earlier) < COMPACT_EVERY:
-        write_version(rows, path, batch_id, earlier)
-    else:
-        write_version(compact(read_folders(spark, earlier).unionByName(rows)), path, batch_id)
-
-
 def customer_dimension_history(spark: SparkSession, topic_path: str, root: str,
                                files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Every version of each customer with the time in which it held; ``valid_to`` is NULL while it does.
@@ -71,10 +57,10 @@ def customer_dimension_history(spark: SparkSession, topic_path: str, root: str,
             return
         events = (change_events(topic_messages(batch, CUSTOMERS.topic), as_schema(CUSTOMERS.row_schema), CUSTOMERS.keys)
                   .where("after IS NOT NULL OR op = 'd'").select("customer_id", "partition", "offset", "ts_ms", "after"))
-        _extend(events, events_path, batch_id, _once)
+        extend_version(events, events_path, batch_id, _once)
         log = _once(read_folders(spark, folders_of(spark, events_path, batch_id)))
         touched = customer_versions(log.join(events.select("customer_id").distinct(), "customer_id", "left_semi"))
-        _extend(touched.withColumn("batch", F.lit(batch_id).cast("long")), dimension, batch_id, _newest)
+        extend_version(touched.withColumn("batch", F.lit(batch_id).cast("long")), dimension, batch_id, _newest)
 
     query = (file_topic_stream(spark, topic_path, files_per_trigger).writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{root}/_checkpoints/customer_history").trigger(availableNow=True).start())

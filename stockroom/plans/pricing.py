@@ -6,20 +6,15 @@ is compared with the list price of its own day and not with today's.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.operators.asof import as_of_join
 from stockroom.plans.cdc import CDC_PRICE_HISTORY_SQL, price_history
 from stockroom.plans.retail import receipts
 from stockroom.sources.tables import read_table
 
 
-def price_periods(history: DataFrame) -> DataFrame:
-    """``product_id, list_price, since, until`` of every price; the last one has no end."""
-    following = F.lead("price_change_ts").over(Window.partitionBy("product_id").orderBy("price_change_ts"))
-    return history.select("product_id", F.col("new_price").alias("list_price"),
-                          F.col("price_change_ts").alias("since"), following.alias("until"))
-
 
 def sales_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units times price paid, and units times list price at the time, per product.
@@ -36,11 +31,9 @@ def sales_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count("*").alias("lines"), F.count(F.when(known, 1)).alias("known"),
                  F.sum(F.col("product_price") * F.col("units")).alias("sold"),
                  F.sum(F.when(known, F.col("units"))).alias("units")))
-    prices = price_periods(price_history(read_table(spark, data_dir, "change_records")))
-    in_force = ((sold.product_id == prices.product_id) & (F.col("since") <= F.col("purchase_date"))
-                & (F.col("until").isNull() | (F.col("purchase_date") < F.col("until"))))
+    prices = price_history(read_table(spark, data_dir, "change_records")).withColumnRenamed("new_price", "list_price")
     priced = F.col("list_price").isNotNull()
-    return (sold.join(prices, in_force, "left").groupBy(sold.product_id)
+    return (as_of_join(sold, prices, ["product_id"], "purchase_date", "price_change_ts").groupBy("product_id")
             .agg(F.sum("lines").alias("lines"),
                  F.sum(F.when(priced, F.col("known")).otherwise(0)).alias("priced_lines"),
                  F.sum(F.when(priced, F.col("sold"))).cast("decimal(38,2)").alias("sold_sum"),

@@ -14,7 +14,7 @@ Insert-only tables (vault hubs, links, satellites) are appended to in place.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -115,6 +115,25 @@ def write_version(df: DataFrame, root: str, version: int, earlier: Sequence[tupl
     commit(df.sparkSession, root, version, attempt, [*earlier, (path, "delta" if earlier else "snapshot")])
 
 
+#: A table that grows by what each version adds is written anew once it has so many folders.
+FOLDERS_AT_MOST = 8
+
+
+def extend_version(rows: DataFrame, root: str, version: int, compact: Callable[[DataFrame], DataFrame]) -> None:
+    """Add ``rows`` to the table of the version before, unless ``version`` is there already.
+
+    Now and then the whole table, as ``compact`` returns it, is written anew in one folder.
+    """
+    spark = rows.sparkSession
+    if is_committed(spark, root, version):
+        return
+    earlier = folders_of(spark, root, version - 1)
+    if len(earlier) < FOLDERS_AT_MOST:
+        write_version(rows, root, version, earlier)
+    else:
+        write_version(compact(read_folders(spark, earlier).unionByName(rows)), root, version)
+
+
 def read_folders(spark: SparkSession, folders: Sequence[tuple[str, str]]) -> DataFrame | None:
     """The rows of all ``folders``; columns that only some have (a table that gained columns) are NULL in the others."""
     frames = [spark.read.parquet(path) for path, _ in folders]
