@@ -15,6 +15,7 @@ import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -44,26 +45,42 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Merge the neighbours with the lowest rank, again and again."""
+    """Merge the neighbours with the lowest rank, the leftmost first, again and again.
+
+    Neighbours wait in a heap and parts form a linked list, so a merge costs the same in a word of any length.
+    """
     if word in ranks:
         return [ranks[word]]
-    parts = [word[i:i + 1] for i in range(len(word))]
-    pair = [ranks.get(a + b) for a, b in zip(parts, parts[1:])]
-    while True:
-        lowest = min((r for r in pair if r is not None), default=None)
-        if lowest is None:
-            return [ranks[p] for p in parts]
-        # All places of this pair merge before any other, as what they form has a higher rank.
-        joined, i = [], 0
-        while i < len(parts):
-            if i < len(pair) and pair[i] == lowest:
-                joined.append(parts[i] + parts[i + 1])
-                i += 2
-            else:
-                joined.append(parts[i])
-                i += 1
-        parts = joined
-        pair = [ranks.get(a + b) for a, b in zip(parts, parts[1:])]
+    n = len(word)
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    rank_at = [ranks.get(word[i:i + 2]) for i in range(n - 1)]  # of each part with the next one; None: they never merge
+    rank_at.append(None)
+    waiting = [(rank, i) for i, rank in enumerate(rank_at) if rank is not None]
+    heapify(waiting)
+    while waiting:
+        rank, i = heappop(waiting)
+        if rank_at[i] != rank:
+            continue  # one of the two has merged with another part since
+        middle = after[i]
+        end = after[i] = after[middle]
+        rank_at[middle] = None
+        if end < n:
+            before[end] = i
+            rank = rank_at[i] = ranks.get(word[i:after[end]])
+            if rank is not None:
+                heappush(waiting, (rank, i))
+        else:
+            rank_at[i] = None
+        first = before[i]
+        if first >= 0:
+            rank = rank_at[first] = ranks.get(word[first:end])
+            if rank is not None:
+                heappush(waiting, (rank, first))
+    found, i = [], 0
+    while i < n:
+        found.append(ranks[word[i:after[i]]])
+        i = after[i]
+    return found
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
@@ -151,7 +168,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
             yield pa.record_batch({"block": batch.column("block"), "bucket": batch.column("bucket"),
                                    "encoded": pa.array(encoded, pa.struct([("n", pa.binary()), ("ids", pa.binary())]))})
 
-    encoded = (blocks.select("block", F.inline("packs")).repartition("bucket").sortWithinPartitions("bucket")
+    encoded = (blocks.select("block", F.inline("packs")).repartitionById(n_buckets, "bucket").sortWithinPartitions("bucket")
                .mapInArrow(encode_packs, "block long, bucket int, encoded struct<n: binary, ids: binary>")
                .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "encoded"))).alias("encoded")))
     return (blocks.drop("packs").join(encoded, "block", "left").drop("block")

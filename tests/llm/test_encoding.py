@@ -37,3 +37,8 @@ def test_repeated_rows_and_empty_table(make_docs):
     rows = encode(make_docs([(1, "a b"), (1, "a b"), (None, "c"), (1, "d")]), RANKS).collect()
     assert sorted(len(r.token_ids) for r in rows) == [1, 1, 2, 2]
     assert encode(make_docs([]), RANKS).count() == 0
+
+
+def test_a_very_long_word_of_varied_letters():
+    word = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz", k=300_000))
+    assert encode_word(word.encode(), RANKS) == LIBRARY.encode_ordinary(word)
