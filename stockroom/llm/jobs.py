@@ -75,18 +75,23 @@ def quality_model(spark: SparkSession, data_dir: str) -> Trees:
     return fit_quality(documents(spark, data_dir), labels)
 
 
+def in_fold(id_column: str, folds: int, fold: int) -> Column:
+    """Whether a row is in a fold; one without an id is in none."""
+    return F.coalesce(id_fold(id_column, folds) == fold, F.lit(False))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, from its text alone."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     return (quality_scores(docs, quality_model(spark, data_dir))
-            .select("doc_id", (id_fold("doc_id", 5) == 0).alias("held_out"), "score",
+            .select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score",
                     (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from the documents outside the held-out fold."""
     docs = documents(spark, data_dir)
-    held_out = id_fold("doc_id", 4) == 2
+    held_out = in_fold("doc_id", 4, 2)
     found = predict_languages(docs, fit_languages(docs.where(~held_out))).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

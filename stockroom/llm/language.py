@@ -5,8 +5,9 @@ occurs in the sample. A text is cut into phrases, each the longest match from
 where the last one ended. The better a sample knows the language, the fewer
 phrases (weighed by the logarithm of the sample's length) the text needs.
 
-Automata are flat transition arrays, and all texts of a batch walk through
-all of them side by side, one character per numpy step.
+Automata are flat transition arrays, and the texts of a batch walk through
+all of them side by side, one character per numpy step. Every text is parsed
+as a whole, however long it is.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from stockroom.llm.common import in_pieces, text_of
 
 #: Letters in lower case; bytes beyond ASCII stay; everything else separates words.
 _FOLD = bytes(b if b > 127 or 97 <= b < 123 else b + 32 if 65 <= b < 91 else 32 for b in range(256))
-#: Texts are parsed in stretches of this many bytes, all of them, so that one long text doesn't hold up a batch.
-STRETCH = 1024
+#: Texts are parsed side by side as long as this many go on; the longest are then finished one by one.
+SIDE_BY_SIDE = 32
 
 
 def folded(text: str) -> bytes:
@@ -77,9 +78,9 @@ class LanguageModel:
         """``samples`` holds folded text by language."""
         languages = sorted(samples)
         seen = sorted({b for s in samples.values() for b in s})
-        code_of = np.ones(256, np.uint8)  # 0: past the end, 1: not in any sample
-        code_of[seen] = np.arange(2, len(seen) + 2)
-        size = len(seen) + 2
+        code_of = np.zeros(256, np.uint8)  # 0: not in any sample
+        code_of[seen] = np.arange(1, len(seen) + 1)
+        size = len(seen) + 1
         tables, starts, offset = [np.zeros((1, size), np.int32)], [], 1
         for language in languages:
             steps = suffix_automaton(code_of[np.frombuffer(samples[language], np.uint8)].tobytes())
@@ -90,7 +91,6 @@ class LanguageModel:
             for state, row in enumerate(steps[1:], 1):  # the start only begins phrases
                 for code, target in row.items():
                     table[state, code] = offset + target
-            table[:, 0] = np.arange(offset, offset + len(steps))
             tables.append(table)
             starts.append(offset * size)
             offset += len(steps)
@@ -100,28 +100,31 @@ class LanguageModel:
     def phrases(self, texts: list[bytes]) -> np.ndarray:
         """Phrases that each text needs in each language."""
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        n_rows = -(-lengths // STRETCH)
-        owner = np.repeat(np.arange(len(texts)), n_rows)
-        codes = np.zeros((int(n_rows.sum()), STRETCH), np.uint8)
-        first = np.cumsum(n_rows) - n_rows
-        flat = codes.reshape(-1)
-        for row, text in zip(first.tolist(), texts):
-            flat[row * STRETCH: row * STRETCH + len(text)] = self.code_of[np.frombuffer(text, np.uint8)]
-        used = np.minimum(lengths[owner] - (np.arange(len(owner)) - first[owner]) * STRETCH, STRETCH)
-        order = np.argsort(-used, kind="stable")
-        columns = np.ascontiguousarray(codes[order].T)
-        still = np.searchsorted(-used[order], -np.arange(STRETCH), side="left")  # rows longer than each position
-        state = np.repeat(self.starts[:, None], len(owner), axis=1)
-        count = np.zeros(state.shape, np.int32)
-        for position, rows in enumerate(still.tolist()):
-            if not rows:
-                break
-            there = self.table[state[:, :rows] + columns[position, :rows]]
-            count[:, :rows] += there < 0
-            state[:, :rows] = np.abs(there)
-        result = np.zeros((len(texts), len(self.languages)))
-        for k in range(len(self.languages)):
-            result[:, k] = np.bincount(owner[order], count[k], len(texts))
+        order = np.argsort(-lengths, kind="stable")
+        codes = self.code_of[np.frombuffer(b"".join(texts), np.uint8)]
+        begins = (np.cumsum(lengths) - lengths)[order]
+        lengths = lengths[order]
+        together = int(lengths[SIDE_BY_SIDE - 1]) if len(texts) >= SIDE_BY_SIDE else 0
+        going_on = np.searchsorted(-lengths, -np.arange(together), side="left")  # texts longer than each position
+        state = np.repeat(self.starts[:, None], len(texts), axis=1)
+        count = np.zeros(state.shape, np.int64)
+        for position, n in enumerate(going_on.tolist()):
+            there = self.table[state[:, :n] + codes[begins[:n] + position]]
+            count[:, :n] += there < 0
+            state[:, :n] = np.abs(there)
+        table = memoryview(self.table)
+        for i in range(min(SIDE_BY_SIDE, len(texts))):
+            rest = codes[begins[i] + together:begins[i] + lengths[i]].tobytes()
+            for k in range(len(self.languages)):
+                at, phrases = int(state[k, i]), 0
+                for code in rest:
+                    at = table[at + code]
+                    if at < 0:
+                        at = -at
+                        phrases += 1
+                count[k, i] += phrases
+        result = np.empty((len(texts), len(self.languages)))
+        result[order] = count.T
         return result
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:

@@ -124,3 +124,12 @@ def test_near_duplicate_groups(spark, data_dir, texts):
                 stack += near[j]
     rows = jobs.near_duplicate_groups(spark, data_dir).collect()
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in rows} == {i: (f"{p:016x}", component[i]) for i, p in prints.items()}
+
+
+def test_rows_without_an_id_are_scored_but_not_held_out(spark, tmp_path):
+    rows = [(i, f"the cat and house number {i} " * (1 + i % 9), "en" if i % 2 else "de") for i in range(60)] + [(None, "the cat", "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2, 0) for i in range(60)] + [(None, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for job in (jobs.document_quality, jobs.document_languages):
+        held_out = {r.doc_id: r.held_out for r in job(spark, str(tmp_path)).collect()}
+        assert held_out[None] is False and len(held_out) == 61 and set(held_out.values()) == {True, False}

@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 
 from stockroom.llm import language
 from stockroom.llm.jobs import document_languages
@@ -19,16 +20,14 @@ def phrases_one_by_one(text: bytes, sample: bytes) -> int:
     return count
 
 
-def test_phrases_match_plain_search(monkeypatch):
+@pytest.mark.parametrize("side_by_side", [1, 4, 1000])
+def test_phrases_of_whole_texts_match_plain_search(monkeypatch, side_by_side):
+    monkeypatch.setattr(language, "SIDE_BY_SIDE", side_by_side)
     rng = random.Random(3)
     samples = {x: bytes(rng.choices(letters, k=700)) for x, letters in (("a", b"abc "), ("b", b"bcd "))}
-    texts = [bytes(rng.choices(b"abcd ", k=n)) for n in (1, 2, 50, 300, 1024, 0, 7)]
+    texts = [bytes(rng.choices(b"abcd ", k=n)) for n in (1, 2, 50, 300, 5000, 1024, 0, 7, 20_000)]
     got = LanguageModel.fit(samples).phrases(texts)
     assert got.tolist() == [[phrases_one_by_one(t, samples[x]) for x in "ab"] for t in texts]
-    monkeypatch.setattr(language, "STRETCH", 100)
-    cut = LanguageModel.fit(samples).phrases(texts)
-    for text, row in zip(texts, cut.tolist()):
-        assert row == [sum(phrases_one_by_one(text[i:i + 100], samples[x]) for i in range(0, len(text), 100)) for x in "ab"]
 
 
 def test_held_out_accuracy(spark, data_root):
