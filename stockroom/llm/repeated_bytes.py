@@ -34,9 +34,9 @@ from stockroom.llm.suffix_arrays import common_prefixes, suffix_array
 SEED_BYTES = 48
 #: A piece has so many windows at most; what is longer goes on in the next one.
 PIECE_WINDOWS = 1000
-#: Bytes that are sorted at once, give or take one minimiser's part.
-SHARD_BYTES = 1_000_000
-#: A minimiser with more different pieces than fill a shard (at some 250 bytes each) is split into parts of about this many.
+#: Bytes that are sorted at once, give or take one minimiser's part. Small shards stay in the processor's cache.
+SHARD_BYTES = 250_000
+#: A minimiser with more different pieces is split into parts of about this many, a megabyte each.
 PIECES_PER_PART = 4000
 #: Follows each piece in a shard; the byte occurs in no UTF-8 text.
 _END = 0xFF
