@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.operators.asof import as_of_join
+from stockroom.operators.ranking import running_total
 from stockroom.plans.cdc import CDC_PRICE_HISTORY_SQL, price_history
 from stockroom.plans.retail import receipts
 from stockroom.sources.tables import read_table
@@ -53,3 +54,26 @@ SELECT product_id, COUNT(*) AS lines, COUNT(*) FILTER (ok) AS priced_lines,
        CAST(SUM(CAST(new_price AS DECIMAL(18,2)) * CAST(product_count AS DECIMAL(19,0))) FILTER (ok) AS DECIMAL(38,2)) AS list_sum
 FROM priced GROUP BY product_id
 """
+
+
+def product_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All products by revenue with their running share of the total: how few products carry the sales."""
+    revenue = (read_table(spark, data_dir, "purchase_items").groupBy("product_id")
+               .agg(F.sum(F.col("product_price") * F.col("product_count")).cast("decimal(38,2)").alias("revenue"))
+               .where("revenue IS NOT NULL"))
+    ranked = running_total(revenue, [F.col("revenue").desc(), F.col("product_id")], "revenue")
+    share = F.when(F.col("total") != 0, 100 * F.col("running").cast("double") / F.col("total").cast("double"))
+    return ranked.select("place", "product_id", "revenue", F.col("running").cast("decimal(38,2)").alias("running_revenue"),
+                         share.alias("running_share_pct"))
+
+
+PRODUCT_REVENUE_RANKING_SQL = """
+WITH r AS (SELECT product_id, CAST(SUM(product_price * product_count) AS DECIMAL(38,2)) AS revenue
+           FROM purchase_items GROUP BY product_id HAVING SUM(product_price * product_count) IS NOT NULL),
+s AS (SELECT ROW_NUMBER() OVER w AS place, product_id, revenue, CAST(SUM(revenue) OVER w AS DECIMAL(38,2)) AS running_revenue,
+             SUM(revenue) OVER () AS total
+      FROM r WINDOW w AS (ORDER BY revenue DESC, product_id))
+SELECT place, product_id, revenue, running_revenue,
+       CASE WHEN total <> 0 THEN 100 * CAST(running_revenue AS DOUBLE) / CAST(total AS DOUBLE) END AS running_share_pct
+FROM s
+"""

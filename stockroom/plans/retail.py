@@ -55,17 +55,13 @@ def line_value():
 
 # --- store x category GMV (the flagship mart) --------------------------------------
 
-def gmv_lines(items: DataFrame, products: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Receipt lines with their store and category; lines without a match drop out."""
-    lines = items.select("product_id", "purchase_id", "product_count", "product_price")
-    with_store = lines.join(purchases.select("purchase_id", "store_id"), "purchase_id", "inner")
-    return with_store.join(products.select("product_id", "category_id"), "product_id", "inner")
-
-
 def gmv_by_store_category_frame(items: DataFrame, products: DataFrame, purchases: DataFrame) -> DataFrame:
-    lines = gmv_lines(items, products, purchases)
-    return lines.groupBy("store_id", "category_id").agg(
-        F.sum(line_value()).cast("decimal(38,2)").alias("sales_sum"))
+    """Sum lines per store and product first, so that one row of a best-seller and store meets the products, not each line."""
+    sold = (items.select("product_id", "purchase_id", "product_count", "product_price")
+            .join(purchases.select("purchase_id", "store_id"), "purchase_id")
+            .groupBy("store_id", "product_id").agg(F.sum(line_value()).alias("value")))
+    return (sold.join(products.select("product_id", "category_id"), "product_id")
+            .groupBy("store_id", "category_id").agg(F.sum("value").cast("decimal(38,2)").alias("sales_sum")))
 
 
 def gmv_by_store_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +86,14 @@ GROUP BY p.store_id, pr.category_id
 
 # --- dashboard datasets ------------------------------------------------------------
 
-def sales_lines(spark: SparkSession, data_dir: str, categories: Sequence[str] | None = None,
-                keyword: str | None = None) -> DataFrame:
-    """Receipt lines joined to receipt, product, category and manufacturer, filtered.
+def sales_sums(spark: SparkSession, data_dir: str, by: str, categories: Sequence[str] | None = None,
+               keyword: str | None = None) -> DataFrame:
+    """``units``, ``gmv`` and ``lines`` per product and ``by`` (``purchase_day`` or ``product_count``), with the
+    product's names, filtered.
 
-    Filters apply to the small side before the join: the category list to the
-    broadcast category table, the keyword to products.
+    Lines are summed before they meet their product. Filters apply to the
+    small side before the join: the category list to the broadcast category
+    table, the keyword to products.
     """
     items = read_table(spark, data_dir, "purchase_items") \
         .select("product_id", "purchase_id", "product_count", "product_price")
@@ -108,33 +106,34 @@ def sales_lines(spark: SparkSession, data_dir: str, categories: Sequence[str] |
     makers = read_table(spark, data_dir, "manufacturers").select("manufacturer_id", "manufacturer_name")
     return (items
             .join(purchases, "purchase_id", "inner")
+            .withColumn("purchase_day", F.to_date("purchase_date"))
+            .groupBy("product_id", by)
+            .agg(F.sum("product_count").alias("units"), F.sum(line_value()).alias("gmv"), F.count("*").alias("lines"))
             .join(products, "product_id", "inner")
             .join(F.broadcast(cats), "category_id", "inner")
-            .join(F.broadcast(makers), "manufacturer_id", "inner")
-            .withColumn("purchase_day", F.to_date("purchase_date")))
+            .join(F.broadcast(makers), "manufacturer_id", "inner"))
 
 
 def sales_detail(spark: SparkSession, data_dir: str, categories: Sequence[str] | None = None,
                  keyword: str | None = None) -> DataFrame:
     """Units and GMV by purchase day, manufacturer, category and product name."""
-    lines = sales_lines(spark, data_dir, categories, keyword)
-    return lines.groupBy("purchase_day", "manufacturer_name", "category_name", "product_name").agg(
-        F.sum("product_count").cast("bigint").alias("units"),
-        F.sum(line_value()).cast("decimal(38,2)").alias("gmv"))
+    sold = sales_sums(spark, data_dir, "purchase_day", categories, keyword)
+    return sold.groupBy("purchase_day", "manufacturer_name", "category_name", "product_name").agg(
+        F.sum("units").cast("bigint").alias("units"), F.sum("gmv").cast("decimal(38,2)").alias("gmv"))
 
 
 def sales_by_date(spark: SparkSession, data_dir: str, categories: Sequence[str] | None = None,
                   keyword: str | None = None) -> DataFrame:
     """Daily GMV series under the dashboard filters."""
-    lines = sales_lines(spark, data_dir, categories, keyword)
-    return lines.groupBy("purchase_day").agg(F.sum(line_value()).cast("decimal(38,2)").alias("gmv"))
+    sold = sales_sums(spark, data_dir, "purchase_day", categories, keyword)
+    return sold.groupBy("purchase_day").agg(F.sum("gmv").cast("decimal(38,2)").alias("gmv"))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str, categories: Sequence[str] | None = None,
                       keyword: str | None = None) -> DataFrame:
     """GMV per category and its percentage of the total, for the dashboard pie."""
-    lines = sales_lines(spark, data_dir, categories, keyword)
-    per_cat = lines.groupBy("category_name").agg(F.sum(line_value()).cast("decimal(38,2)").alias("gmv"))
+    sold = sales_sums(spark, data_dir, "purchase_day", categories, keyword)
+    per_cat = sold.groupBy("category_name").agg(F.sum("gmv").cast("decimal(38,2)").alias("gmv"))
     return share_of_total(per_cat, "gmv", "share_pct")
 
 
@@ -143,11 +142,10 @@ def quantity_histogram(spark: SparkSession, data_dir: str, categories: Sequence[
     """Lines per quantity bin of ``width``; bins start at multiples of the width."""
     if width <= 0:
         raise ValueError("width must be a positive integer")
-    lines = sales_lines(spark, data_dir, categories, keyword).filter(F.col("product_count").isNotNull())
+    sold = sales_sums(spark, data_dir, "product_count", categories, keyword).filter(F.col("product_count").isNotNull())
     count = F.col("product_count")
     bin_start = count - F.pmod(count, F.lit(width).cast("bigint"))
-    return lines.groupBy(bin_start.cast("bigint").alias("bin_start")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"))
+    return sold.groupBy(bin_start.cast("bigint").alias("bin_start")).agg(F.sum("lines").alias("lines"))
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

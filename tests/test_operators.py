@@ -125,3 +125,15 @@ def test_dated_snapshot_replaces_one_date_and_keeps_others(spark, scratch):
     empty = spark.createDataFrame([], "k long, v long")
     assert dated_snapshot(empty, "mart_test", "snap", f"{scratch}/snap", d2, True).count() == 0
     assert spark.table("mart_test.snap").count() == 2
+
+
+def test_running_total_over_many_ranges(spark):
+    from stockroom.operators.ranking import running_total
+
+    values = [(n, (n * 37) % 101 - 20) for n in range(500)]
+    got = running_total(spark.createDataFrame(values, "id int, v bigint"), [F.col("v").desc(), F.col("id")], "v").collect()
+    want, running = [], 0
+    for place, (i, v) in enumerate(sorted(values, key=lambda r: (-r[1], r[0])), 1):
+        running += v
+        want.append((i, v, place, running, sum(v for _, v in values)))
+    assert sorted(map(tuple, got), key=lambda r: r[2]) == want
