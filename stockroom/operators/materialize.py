@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockroom.operators.relational import pick_per_key
 from stockroom.sources.storage import append_rows, read_if_exists
@@ -34,11 +35,29 @@ def materialize_table(df: DataFrame, name: str, path: str, database: str | None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     build = f"{path.rstrip('/')}/build={uuid.uuid4().hex[:12]}"
     df.write.parquet(build)
-    if spark.catalog.tableExists(f"{db}.{name}"):
-        if spark.catalog.getTable(f"{db}.{name}").tableType != "EXTERNAL":
-            raise ValueError(f"{db}.{name} is a managed table; rebuilds only re-point external tables")
+    return point_table(spark, db, name, build, df.schema)
+
+
+def point_table(spark: SparkSession, database: str, name: str, folder: str, schema: StructType,
+                source: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
+    """Make an external table hold what ``folder`` does, and return it.
+
+    An existing table stays in place and only changes its folder, so readers
+    find it at any time; one with other columns is created anew.
+    """
+    full = f"`{database}`.`{name}`"
+    exists = spark.catalog.tableExists(f"{database}.{name}")
+    if exists and spark.catalog.getTable(f"{database}.{name}").tableType != "EXTERNAL":
+        raise ValueError(f"{database}.{name} is a managed table; rebuilds only re-point external tables")
+    if exists and spark.table(full).dtypes == [(f.name, f.dataType.simpleString()) for f in schema.fields]:
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(full)
+        return spark.table(full)
+    if exists:
         spark.sql(f"DROP TABLE {full}")
-    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{build}'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    settings = ", ".join(f"'{key}' '{value}'" for key, value in (options or {}).items())
+    spark.sql(f"CREATE TABLE {full} ({columns}) USING {source} {f'OPTIONS ({settings})' if settings else ''} LOCATION '{folder}'")
     return spark.table(full)
 
 

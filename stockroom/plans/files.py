@@ -3,9 +3,12 @@ partitioned folders, JSON export and format footprints."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.operators.materialize import point_table
 from stockroom.session import work_dir
 from stockroom.sources import files
 from stockroom.sources.tables import read_table
@@ -34,7 +37,7 @@ def partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases written with one directory per payment type, read back from the root."""
     path = work_dir(spark, "purchases_by_payment_type")
     write_purchases_by_payment_type(spark, data_dir, path)
-    return spark.read.schema(files.as_schema(PURCHASES_SCHEMA)).parquet(path)
+    return files.partitioned_read(spark, path, files.as_schema(PURCHASES_SCHEMA), ["purchase_payment_type"])
 
 
 PARTITIONED_SINK_SQL = "SELECT * FROM purchases"
@@ -91,15 +94,18 @@ def avro_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_count_report(spark: SparkSession, csv_path: str, report_path: str, key: str,
-                       name: str = "n") -> DataFrame:
+                       name: str = "n", table: str = "group_count_report") -> DataFrame:
     """Count rows per value of ``key`` in a CSV with header and write a one-file CSV report.
 
     The CSV is read as strings; an empty or missing key forms one NULL group.
     The report is small (one row per key value), so it is written as a single
-    file, and the written report is read back and returned.
+    file. Each one gets a folder of its own under ``report_path``, and the
+    catalog table ``table`` is pointed at the latest, so a new report replaces
+    the earlier one for all who read the table.
     """
     rows = files.csv_scan(spark, csv_path, header=True)
     counts = rows.groupBy(F.nullif(F.col(key), F.lit("")).alias(key)).agg(
         F.count(F.lit(1)).cast("bigint").alias(name))
-    files.csv_sink(counts, report_path, single_file=True)
-    return spark.read.schema(f"`{key}` string, `{name}` bigint").option("header", True).csv(report_path)
+    folder = f"{report_path.rstrip('/')}/report={uuid.uuid4().hex[:12]}"
+    files.csv_sink(counts, folder, single_file=True)
+    return point_table(spark, "default", table, folder, counts.schema, "csv", {"header": "true"})

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.hashing import hash_key, hashdiff
+from stockroom.functions.hashing import hash_key, render_part
 from stockroom.operators import vault as v
 from stockroom.operators.relational import pick_per_key
 from stockroom.plans.vault import load_batch
@@ -76,7 +76,10 @@ def load_parties(extracts: DataFrame, nation: DataFrame, root: str) -> None:
                              read_if_exists(spark, path)), path)
     for name, payload in PARTY_SATELLITES.items():
         path = f"{root}/sat_party_{name}"
-        append_rows(v.load_satellite(staged.withColumn("hashdiff", hashdiff(*payload)), "party_pk", "hashdiff", payload,
+        # As JSON, a missing value differs from every text and no text can look like two.
+        values = F.array(*[render_part(c, upper=False) for c in payload])
+        state = F.md5(F.to_json(values).cast("binary"))
+        append_rows(v.load_satellite(staged.withColumn("hashdiff", state), "party_pk", "hashdiff", payload,
                                      existing=read_if_exists(spark, path)), path)
 
 

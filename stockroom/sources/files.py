@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import BooleanType, StructField, StructType, _parse_datatype_string
 
 from stockroom.operators.layout import stored_bytes
 from stockroom.session import work_dir
@@ -116,9 +116,23 @@ def partitioned_sink(df: DataFrame, path: str, cols: Sequence[str]) -> None:
     """One directory per distinct value of ``cols`` (NULL in the default directory).
 
     Rows of one value are brought together first, so each directory gets few
-    files; a value with very many rows is split over several tasks. Note that an empty string is stored in the default directory too.
+    files; a value with very many rows is split over several tasks. An empty
+    text lands in the default directory too; the files say which rows had one
+    (see :func:`partitioned_read`).
     """
-    df.hint("rebalance", *cols).write.partitionBy(*cols).parquet(path)
+    marked = df.withColumns({_was_empty(c): F.col(c).cast("string") == "" for c in cols})
+    marked.hint("rebalance", *cols).write.partitionBy(*cols).parquet(path)
+
+
+def _was_empty(column: str) -> str:
+    return f"{column}_was_empty"
+
+
+def partitioned_read(spark: SparkSession, path: str, schema: StructType, cols: Sequence[str]) -> DataFrame:
+    """All rows that :func:`partitioned_sink` has written, as they were."""
+    marks = [StructField(_was_empty(c), BooleanType()) for c in cols]
+    rows = spark.read.schema(StructType([*schema.fields, *marks])).parquet(path)
+    return rows.withColumns({c: F.when(F.col(_was_empty(c)), F.lit("")).otherwise(F.col(c)) for c in cols}).select(*schema.names)
 
 
 def partitioned_scan(spark: SparkSession, path: str, schema: StructType, predicate) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,12 +54,37 @@ def test_read_as_schema_and_schema_drift(spark, scratch):
     assert res == {"name": ("same", 0), "age": ("retyped", 1), "city": ("missing", 0), "note": ("added", 0)}
 
 
-def test_group_count_report_is_one_file(spark, scratch):
+def test_group_count_report_is_one_file_and_replaces_the_one_before(spark, scratch):
     spark.createDataFrame([(" A ", 1), ("", 2), (None, 3), (" A ", 4)], "c string, i int").write.option("header", True) \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/in")
     out = file_jobs.group_count_report(spark, f"{scratch}/in", f"{scratch}/report", "c")
     assert sorted(map(tuple, out.collect()), key=repr) == sorted([(" A ", 2), (None, 2)], key=repr)
-    assert len([f for f in os.listdir(f"{scratch}/report") if f.endswith(".csv")]) == 1
+    [folder] = os.listdir(f"{scratch}/report")
+    assert len([f for f in os.listdir(f"{scratch}/report/{folder}") if f.endswith(".csv")]) == 1
+    spark.createDataFrame([("B", 1)], "c string, i int").write.option("header", True).csv(f"{scratch}/in2")
+    file_jobs.group_count_report(spark, f"{scratch}/in2", f"{scratch}/report", "c")
+    assert spark.table("group_count_report").collect() == [("B", 1)]
+
+
+def test_partitioned_rows_read_back_as_they_were(spark, scratch):
+    rows = [(1, "card"), (2, ""), (3, None), (4, " cash")]
+    df = spark.createDataFrame(rows, "i int, kind string")
+    files.partitioned_sink(df, f"{scratch}/p", ["kind"])
+    assert sorted(map(tuple, files.partitioned_read(spark, f"{scratch}/p", df.schema, ["kind"]).collect())) == rows
+
+
+def test_rebuilt_table_stays_in_place(spark, scratch):
+    from stockroom.operators.materialize import materialize_table
+
+    def created() -> str:
+        return {r.col_name: r.data_type for r in spark.sql("DESCRIBE EXTENDED rebuilt_table").collect()}["Created Time"]
+
+    materialize_table(spark.range(3), "rebuilt_table", f"{scratch}/t")
+    first = created()
+    time.sleep(1.1)
+    assert materialize_table(spark.range(5), "rebuilt_table", f"{scratch}/t").count() == 5
+    assert created() == first and spark.table("rebuilt_table").count() == 5
+    assert materialize_table(spark.range(2).withColumn("more", F.lit("x")), "rebuilt_table", f"{scratch}/t").columns == ["id", "more"]
 
 
 def test_inventory_and_blobs(spark, scratch):

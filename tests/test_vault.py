@@ -96,3 +96,17 @@ def test_transaction_numbers(spark, small_dir):
     assert int(r["transaction_number"]) == int((text + "0" * 24)[:24])
     assert r["transaction_date"] == r["order_date"] + dt.timedelta(days=20)
     assert tx.filter(~F.col("type").isin("DR", "CR")).count() == 0
+
+
+def test_party_versions_tell_missing_values_from_any_text(spark, scratch):
+    """Made-up parties whose name turns from missing into a text that looks like the mark for it."""
+    import datetime as dt
+
+    from stockroom.plans.vault_marts import load_parties
+
+    names = [None, "^^", "a||b", "a||b"]
+    rows = [(1, "customer", dt.date(2024, 1, 1 + n), name, None, None, 3) for n, name in enumerate(names)]
+    extracts = spark.createDataFrame(rows, "party_key long, party_role string, load_date date, party_name string, "
+                                           "acctbal decimal(15,2), mktsegment string, nation_key int")
+    load_parties(extracts, spark.createDataFrame([(3, 1)], "n_nationkey int, n_regionkey int"), scratch)
+    assert spark.read.parquet(f"{scratch}/sat_party_details").count() == 3
