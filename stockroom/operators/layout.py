@@ -14,13 +14,15 @@
 from __future__ import annotations
 
 import datetime
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.sizes import size_pretty
+from stockroom.operators.ranking import running_total
 
 PART_START = "part_start"
 
@@ -105,6 +107,60 @@ def range_scan(spark: SparkSession, path: str, value_col: str, lo, hi,
     return df.filter(part).filter(value).drop(PART_START)
 
 
+# --- two keys at once ------------------------------------------------------------------------
+
+def two_key_layout(df: DataFrame, path: str, first: Column, second: Column, files: int) -> DataFrame:
+    """Write ``df`` to ``files`` files of about equal size, each with a short span of both keys, and read it back.
+
+    The rows are cut into about sqrt(files) slices along the first key and each
+    slice into as many files along the second. A filter on either key then needs
+    little more than its share of the files; the others are skipped by their
+    column statistics. Cuts go by row counts, so a value with very many rows is
+    spread over several files. Where a value is cut, rows are dealt out by a hash of the row: equal rows stay together.
+    """
+    slices = max(1, round(math.sqrt(files)))
+
+    def within(seed: int) -> Column:
+        """A place in [0, 1) that a row always gets again."""
+        return F.pmod(F.xxhash64(*df.columns, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+
+    def place(seed: int) -> Column:
+        """Where the row lies among all rows, from 0 to 1, given the rows up to its value."""
+        return (F.col("up_to") - F.col("n") * within(seed)) / F.col("n_all")
+
+    keyed = df.select("*", F.struct(first.alias("value")).alias("__first"), F.struct(second.alias("value")).alias("__second"))
+    values = running_total(keyed.groupBy("__first").agg(F.count("*").alias("n")), [F.col("__first")], "n").select(
+        "__first", "n", F.col("running").alias("up_to"), F.col("total").alias("n_all"))
+    nearest = F.least(F.floor(place(1) * files), F.lit(files - 1))
+    sliced = (keyed.join(values, "__first").withColumn("__slice", F.floor(((nearest + 1) * slices - 1) / files))
+              .drop("n", "up_to", "n_all"))
+    in_slice = Window.partitionBy("__slice")
+    cells = (sliced.groupBy("__slice", "__second").agg(F.count("*").alias("n"))
+             .select("*", F.sum("n").over(in_slice.orderBy("__second")).alias("up_to"), F.sum("n").over(in_slice).alias("n_all")))
+    begin, end = F.floor(F.col("__slice") * files / slices), F.floor((F.col("__slice") + 1) * files / slices)
+    file = F.least(begin + F.floor(place(2) * (end - begin)), end - 1).cast("int")
+    (sliced.join(cells, ["__slice", "__second"]).withColumn("__file", file)
+     .repartitionById(files, "__file").select(*df.columns).write.parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def files_needed(stored: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """Per key and value its rows, and the files whose span of that key includes it.
+
+    There is one span per file, few enough to send everywhere.
+    """
+    reports = []
+    for name, key in keys.items():
+        rows = stored.select(key.alias("value"), F.col("_metadata.file_path").alias("file"))
+        spans = rows.groupBy("file").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        counts = rows.where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("n_rows"))
+        reports.append(counts.join(F.broadcast(spans), F.col("value").between(F.col("low"), F.col("high")))
+                       .groupBy("value", "n_rows").agg(F.count("*").cast("int").alias("files_needed"))
+                       .select(F.lit(name).alias("filter_column"), F.col("value").cast("string").alias("filter_value"),
+                               "n_rows", "files_needed"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # --- skew --------------------------------------------------------------------------------
 
 def segment_counts(df: DataFrame, segment: Column) -> DataFrame:

@@ -213,3 +213,12 @@ def storage_compare(spark: SparkSession, data_dir: str, codec: str = "gzip") ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- two keys at once -------------------------------------------------------------------------
+
+def purchases_two_key_layout(spark: SparkSession, data_dir: str, files: int = 64, path: str | None = None) -> DataFrame:
+    """Store purchases so that a filter on one store and a filter on one day each need few files; returns how many."""
+    stored = lay.two_key_layout(read_table(spark, data_dir, "purchases"), path or work_dir(spark, "purchases_by_store_and_day"),
+                                F.col("store_id"), F.to_date("purchase_date"), files)
+    return lay.files_needed(stored, {"store_id": F.col("store_id"), "purchase_day": F.to_date("purchase_date")})
