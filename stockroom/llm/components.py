@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.common import stored
 
+#: The links of one node are dealt out to so many groups.
+SHARES = 64
+
+
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """Add ``low``, the smallest ``b`` of each ``a``.
+
+    The links of a hub are spread over several tasks; only one row of each
+    share meets the others.
+    """
+    dealt = links.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES)))
+    lows = dealt.groupBy("a", "share").agg(F.min("b").alias("low"))
+    return (dealt.join(lows.withColumn("low", F.min("low").over(Window.partitionBy("a"))), ["a", "share"])
+            .drop("share"))
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges (a, b)``; the component is its smallest node.
 
     Alternates two steps until nothing changes: every node ties its larger
     neighbours, then its smaller ones, to the smallest node it sees. The
-    number of rounds grows with the logarithm of the longest chain. Each step
-    is an aggregation and a join, so no node's neighbours are gathered in one place.
+    number of rounds grows with the logarithm of the longest chain. A node's
+    neighbours are never gathered in one place, however many it has.
     """
-    low = F.least(F.col("a"), F.min("b")).alias("low")
     now = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .distinct(), "component-edges")
     state = None
@@ -26,10 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 now.select("b", "b").distinct())
         state = (count, total)
-        both = now.union(now.select("b", "a"))
-        large = (both.join(both.groupBy("a").agg(low), "a").where("b > a")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
-        smallest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(smallest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .union(smallest.select("a", "low")))
+        both = _with_smallest(now.union(now.select("b", "a"))).where("b > a")
+        large = both.select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+        lows = _with_smallest(large)
+        small = (lows.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                 .union(lows.where("b = low").select("a", "low")))
         now = stored(small.distinct(), "component-edges")

@@ -24,6 +24,7 @@ from stockroom.llm.runs import without_periodic_runs
 from stockroom.llm.simhash import simhash_components
 from stockroom.llm.substrings import without_repeated_passages
 from stockroom.llm.token_counts import token_counts
+from stockroom.llm.topics import learned_topics
 
 #: A text is good enough from this quality score on.
 MIN_QUALITY = 0.3
@@ -47,21 +48,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumnRenamed("id", "doc_id"))
 
 
-def topic_of_text() -> Column:
-    """A coarse topic by tell-tale strings: licence terms, contact data, tables, or prose."""
-    def has(*signs: str) -> Column:
-        found = F.lit(False)
-        for sign in signs:
-            found |= F.contains(F.col("text"), F.lit(sign))
-        return found
-
-    return (F.when(has("License", "license", "Copyright"), "legal").when(has("@", "http"), "contact")
-            .when(has(" | "), "table").otherwise("prose"))
-
-
 def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight and draw of every document for a corpus with flattened source, language and topic shares."""
-    return mixed_sample(documents(spark, data_dir), topic_of_text()).drop("text")
+    return mixed_sample(learned_topics(documents(spark, data_dir)), F.col("topic")).drop("text")
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
