@@ -17,8 +17,12 @@ from stockroom.llm.common import stored, text_of
 
 
 def flattened_shares(cells: DataFrame, column: str, exponent: float) -> DataFrame:
-    """Targets ``(value, share)`` that lift rare values: each token share raised to ``exponent``."""
-    return cells.groupBy(F.col(column).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(exponent)).alias("share"))
+    """Targets ``(value, share)`` that lift what is rare: the tokens of each cell, raised to ``exponent``, per value.
+
+    As the targets of all margins come from the same cells, they never contradict
+    each other, even where a topic occurs in one language only.
+    """
+    return cells.groupBy(F.col(column).alias("value")).agg(F.sum(F.pow("tokens", F.lit(exponent))).alias("share"))
 
 
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame], max_sweeps: int = 20,
@@ -76,7 +80,7 @@ def mixed_sample(docs: DataFrame, topic: Column, share: float = 0.5, exponent: f
     """Draw documents so that sources, languages and topics meet their target share of the tokens.
 
     Without ``targets`` (for ``source``, ``lang``, ``topic``) the present
-    shares are flattened by ``exponent``. Returns every input row with all its
+    shares of their combinations are flattened by ``exponent``. Returns every input row with all its
     columns, and ``topic, tokens, weight, probability, sampled`` (which replace
     columns of these names). Tokens are counted as words. The sample holds about
     ``share`` of them; cells too rare for their target are taken whole. The
