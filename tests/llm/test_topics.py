@@ -21,6 +21,11 @@ def test_texts_about_the_same_share_a_topic(make_docs):
     assert got[301] == got[302] and got[303] == got[1]
 
 
+def test_every_document_is_learned_from(spark):
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), F.col("id") % 50).alias("text"))
+    assert fit_topics(docs, topics=2).stages[0].numDocs == 9000
+
+
 def test_empty_tables_and_clashing_names(make_docs):
     assert learned_topics(make_docs([])).count() == 0
     docs = make_docs([None, None, "a"]).withColumn("topic", F.lit(1.5))
