@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -45,6 +46,15 @@ def test_landing_survives_restart_and_quarantines(spark, scratch):
     assert sorted(map(tuple, landed.collect())) == sorted(map(tuple, batch.select(landed.columns).collect()))
 
 
+def test_landing_keeps_no_state_and_counts_late_copies_once(spark, scratch):
+    topic, root, trips = f"{scratch}/topic", f"{scratch}/out", _records([_trip(i) for i in range(6)] + [b"{"])
+    for records in (trips, trips[2:]):
+        publish_file_topic(spark.createDataFrame(records, RECORD_SCHEMA), topic, records_per_file=3)
+        assert streams.taxi_trips_landing(spark, topic, root).count() == 6
+    assert [r["offset"] for r in streams.quarantined_messages(spark, root).collect()] == [6]
+    assert not os.path.exists(f"{root}/_checkpoints/landing/state")
+
+
 def test_daily_counts_equal_batch_and_report_round_trips(spark, scratch):
     trips = [_trip(i, payment=1 + i % 2) for i in range(12)] + [{"payment_type": None}]
     topic = f"{scratch}/topic"
