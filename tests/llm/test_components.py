@@ -1,6 +1,6 @@
 import random
 
-from stockroom.llm.components import connected_components
+from stockroom.llm.components import _with_smallest, connected_components
 
 
 def test_hubs_chains_and_repeated_links(spark):
@@ -19,3 +19,8 @@ def test_hubs_chains_and_repeated_links(spark):
                 changed = True
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert len(found) == len(group) and dict(map(tuple, found)) == group
+
+
+def test_rounds_leave_no_broadcasts_in_the_driver(spark, capsys):
+    _with_smallest(spark.range(60).selectExpr("id % 3 AS a", "id AS b")).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
