@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom.llm.mixing import mixed_sample, rake, sampling_rate
+from stockroom.llm.mixing import _scaled, mixed_sample, rake, sampling_rate
 
 
 def test_weights_meet_all_targets(spark):
@@ -45,3 +45,9 @@ def test_odd_rows(spark, make_docs):
     got = mixed_sample(docs, F.lit("all")).collect()
     assert len(got) == 4 and all(0 <= r.probability <= 1 for r in got)
     assert mixed_sample(make_docs([]), F.lit("all")).count() == 0
+
+
+def test_sweeps_leave_no_broadcasts_in_the_driver(spark, capsys):
+    cells = spark.range(60).selectExpr("id % 3 AS lang", "1D AS lang_share", "id AS tokens", "1D AS weight", "0D AS change")
+    _scaled(cells, "lang", 10.0).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
