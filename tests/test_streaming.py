@@ -163,3 +163,20 @@ def test_seen_records_cost_a_bit_each_and_survive_a_restart(spark, scratch):
     assert sorted((r.partition, r.offset) for r in passed) == [r[3:5] for r in rows]
     assert {r.timestamp for r in passed} == {T0.replace(tzinfo=None)}
     assert state.numRowsTotal == 2
+
+
+def test_state_has_no_more_partitions_than_cores(spark, scratch):
+    from stockroom.streaming.sinks import run_until_caught_up, start_stateful
+    from stockroom.streaming.topics import file_topic_stream, once_per_record
+
+    publish_file_topic(spark.createDataFrame(_records([_trip(0)] * 2), RECORD_SCHEMA), f"{scratch}/topic")
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    try:
+        write = (once_per_record(file_topic_stream(spark, f"{scratch}/topic")).writeStream.format("noop")
+                 .option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True))
+        query = run_until_caught_up(start_stateful(spark, write))
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == cores
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
