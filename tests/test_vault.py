@@ -76,6 +76,46 @@ def test_hub_prefers_earliest_date_then_first_source(spark):
     assert {r["pk"] for r in v.load_keyed([orders, *others], ["key"], "pk", outputs, ["pk"], stored).collect()} == {"1", "2"}
 
 
+def _made_up_orders(spark, root, days, name):
+    """One part and one supplier, ordered once a day; the part has the given name."""
+    keys = [(n, 1 + n, day) for n, day in enumerate(days)]
+    tables = {
+        "orders": spark.createDataFrame([(k, 1, "O", 1.0, dt.datetime.combine(day, dt.time()), "1") for k, _, day in keys],
+                                        "o_orderkey long, o_custkey long, o_orderstatus string, o_totalprice double, "
+                                        "o_orderdate timestamp_ntz, o_orderpriority string"),
+        "lineitem": spark.createDataFrame([(k, 7, 8, 1.0, 1.0) for k, _, _ in keys],
+                                          "l_orderkey long, l_partkey long, l_suppkey long, l_quantity double, l_extendedprice double"),
+        "part": spark.createDataFrame([(7, name, "b", "t", 1, 1.0)], "p_partkey long, p_name string, p_brand string, "
+                                                                     "p_type string, p_size int, p_retailprice double"),
+        "supplier": spark.createDataFrame([(8, "s", 1, 1.0)], "s_suppkey long, s_name string, s_nationkey int, s_acctbal double"),
+        "nation": spark.createDataFrame([(1, "n", 1)], "n_nationkey int, n_name string, n_regionkey int"),
+        "region": spark.createDataFrame([(1, "r")], "r_regionkey int, r_name string")}
+    for table, rows_ in tables.items():
+        rows_.write.parquet(f"{root}/{table}.parquet")
+    return root
+
+
+def test_parts_and_suppliers_are_staged_once_not_once_a_day(spark, scratch):
+    days = [dt.date(2024, 1, n) for n in range(1, 6)]
+    data = _made_up_orders(spark, f"{scratch}/data", days, "old name")
+    stages = vault.Stages(spark, data)
+    for kind in ("P", "S", "SNR"):
+        assert [r["load_date"] for r in stages.get(kind).collect()] == days[:1], kind
+
+
+def test_a_changed_part_gets_a_version_on_its_first_day_after_the_stored_one(spark, scratch):
+    days = [dt.date(2024, 1, n) for n in range(1, 6)]
+    before = _made_up_orders(spark, f"{scratch}/before", days[1:2], "old name")
+    after = _made_up_orders(spark, f"{scratch}/after", days, "new name")
+    for persist in (False, True):
+        root = f"{scratch}/vault-{persist}"
+        for data in (before, after, after):
+            vault.load_batch(spark, data, root, ["sat_part", "sat_supplier"], persist_stages=persist)
+        versions = sorted((r["load_date"], r["p_name"]) for r in spark.read.parquet(f"{root}/sat_part").collect())
+        assert versions == [(days[1], "old name"), (days[2], "new name")]
+        assert spark.read.parquet(f"{root}/sat_supplier").count() == 1
+
+
 def test_every_order_has_a_transaction(spark, odd_dir):
     orders = spark.read.parquet(f"{odd_dir}/orders.parquet").count()
     assert vault.vault_raw_transactions(spark, odd_dir).count() == orders
