@@ -69,6 +69,16 @@ def test_daily_counts_equal_batch_and_report_round_trips(spark, scratch):
         assert " " not in r["value"] and list(decoded)[0] in ("payment_type", "cnt")
 
 
+def test_daily_counts_go_through_their_state_once_per_trigger(spark, scratch, capsys):
+    publish_file_topic(spark.createDataFrame(_records([_trip(i, payment=3 - i) for i in range(3)]), RECORD_SCHEMA), f"{scratch}/topic")
+    counts = streams.taxi_daily_payment_counts(spark, f"{scratch}/topic", f"{scratch}/out")
+    assert [r["payment_type"] for r in counts.collect()] == [1, 2, 3]
+    state = os.listdir(f"{scratch}/out/_checkpoints/daily_counts/state/0")
+    assert [name for name in state if name.isdigit()] == ["0"]
+    streams.daily_payment_counts(dec.valid(dec.decode_taxi(spark.read.parquet(f"{scratch}/topic")))).explain()
+    assert "Sort" not in capsys.readouterr().out  # sorting a stream runs its stateful stages once more, to sample them
+
+
 def test_message_publish_round_trip(spark, scratch):
     topic = f"{scratch}/topic"
     publish_file_topic(spark.createDataFrame(_records([_trip(1), _trip(2)]), RECORD_SCHEMA), topic)
