@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from stockroom.llm import mixing
 from stockroom.llm.mixing import _scaled, mixed_sample, rake, sampling_rate
 
 
@@ -51,3 +52,18 @@ def test_sweeps_leave_no_broadcasts_in_the_driver(spark, capsys):
     cells = spark.range(60).selectExpr("id % 3 AS lang", "1D AS lang_share", "id AS tokens", "1D AS weight", "0D AS change")
     _scaled(cells, "lang", 10.0).explain()
     assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
+def test_each_step_of_a_sweep_plans_only_its_own_join(spark, monkeypatch, capsys):
+    store, joins = mixing.stored, []
+
+    def counted(df, name):
+        capsys.readouterr()
+        df.explain()
+        joins.append(capsys.readouterr().out.count("SortMergeJoin"))
+        return store(df, name)
+
+    monkeypatch.setattr(mixing, "stored", counted)
+    cells = spark.createDataFrame([("a", "x", 5), ("a", "y", 7), ("b", "x", 1)], "source string, topic string, tokens long")
+    rake(cells, {c: mixing.flattened_shares(cells, c, 0.8) for c in ("source", "topic")}, max_sweeps=2, tolerance=0.0)
+    assert joins[1:] == [1] * 4
